@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.expressions import account_key, day_start
 from ..functions.quantiles import exact_percentiles
 
-LABEL = F.col("is_laundering") == 1
+def _labelled() -> F.Column:
+    return F.col("is_laundering") == 1
+
 
 
 def column_profile(tx: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def label_rate_by(tx: DataFrame, column: str = "receiving_currency", order_by: s
     if column not in ("receiving_currency", "payment_currency", "payment_format"):
         raise ValueError(f"label_rate_by supports currencies and payment format, not {column!r}")
     g = tx.groupBy(F.col(column).alias("value")).agg(
-        F.count(F.lit(1)).alias("txn_count"), F.count_if(LABEL).alias("laundering_count")
+        F.count(F.lit(1)).alias("txn_count"), F.count_if(_labelled()).alias("laundering_count")
     )
     g = g.select(
         "value", "txn_count", F.col("laundering_count").cast("long"),
@@ -174,7 +176,7 @@ def threshold_bands(tx: DataFrame) -> DataFrame:
     return (
         tx.filter(x.between(9000, 10500))
         .groupBy(band.alias("amount_band"))
-        .agg(F.count(F.lit(1)).alias("count"), F.count_if(LABEL).cast("long").alias("laundering_count"))
+        .agg(F.count(F.lit(1)).alias("count"), F.count_if(_labelled()).cast("long").alias("laundering_count"))
         .withColumn("laundering_rate_pct", F.col("laundering_count") * F.lit(100.0) / F.col("count"))
         .orderBy("amount_band")
     )
@@ -184,7 +186,7 @@ def currency_corridors(tx: DataFrame, min_count: int = 10000, k: int = 20) -> Da
     """Currency pairs with more than ``min_count`` transfers, the ``k`` with the highest
     labelled rate (ties by volume, then the currencies)."""
     g = tx.groupBy("receiving_currency", "payment_currency").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(LABEL).cast("long").alias("laundering")
+        F.count(F.lit(1)).alias("total"), F.count_if(_labelled()).cast("long").alias("laundering")
     )
     return (
         g.filter(F.col("total") > min_count)
@@ -204,7 +206,7 @@ def top_senders(tx: DataFrame, k: int = 100) -> DataFrame:
         F.count(F.lit(1)).alias("txn_count"),
         F.countDistinct("account_to").alias("unique_counterparties"),
         F.sum("amount_paid").alias("total_volume"),
-        F.count_if(LABEL).cast("long").alias("laundering_count"),
+        F.count_if(_labelled()).cast("long").alias("laundering_count"),
     )
     return g.orderBy(
         F.col("txn_count").desc(), F.col("from_bank").asc_nulls_last(), F.col("account_from").asc_nulls_last()
