@@ -50,10 +50,12 @@ def running_sums(
     whose ``order_col`` is less than or equal to this row's (tied rows included).
 
     ``order_col`` must be an integral column (for example microseconds); keys must be non-null.
+    The rows are shuffled once, by key and bucket; bucket totals and the final cumulative sums
+    both read that one shuffle.
     """
     keys = list(keys)
     bucket = "_rs_bucket"
-    d = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
+    d = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width))).repartition(*keys, bucket)
     totals = d.groupBy(*keys, bucket).agg(*[F.sum(v).alias(v) for v in value_cols])
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     schema = {f.name: f.dataType for f in d.schema.fields}
@@ -89,7 +91,7 @@ def neighbour_times(
     nearest earlier and later time of the same keys (null at the ends)."""
     keys = list(keys)
     bucket = "_nt_bucket"
-    d = df.withColumn(bucket, F.floor(F.col(time_col) / F.lit(bucket_width)))
+    d = df.withColumn(bucket, F.floor(F.col(time_col) / F.lit(bucket_width))).repartition(*keys, bucket)
     inside = Window.partitionBy(*keys, bucket).orderBy(time_col)
     d = d.withColumn("_lag", F.lag(time_col).over(inside)).withColumn("_lead", F.lead(time_col).over(inside))
     edges = d.groupBy(*keys, bucket).agg(F.min(time_col).alias("_bmin"), F.max(time_col).alias("_bmax"))
@@ -124,32 +126,51 @@ def rolling_partner_window(
     rows timed in ``[t - window_us, t]``), ``window_amount`` (their amount sum, null when no
     amount is present) and ``amount_rows`` (rows with an amount).
     """
-    pairs = rows.select(key, partner, time_us).distinct()
-    nb = neighbour_times(pairs, [key, partner], time_us, bucket_width)
-    t = F.col(time_us)
-    gap = F.lit(window_us)
-    zero_amt = F.lit(0).cast("decimal(28,8)")
-    enters = nb.filter(F.col("prev_time").isNull() | (t - F.col("prev_time") > gap)).select(
-        F.col(key), t.alias("_t"), F.lit(1).cast("long").alias("_dc"), zero_amt.alias("_da"),
-        F.lit(0).cast("long").alias("_dn"), F.lit(False).alias("_real"),
-    )
-    leaves = nb.filter(F.col("next_time").isNull() | (F.col("next_time") - t > gap)).select(
-        F.col(key), (t + gap + F.lit(1)).alias("_t"), F.lit(-1).cast("long").alias("_dc"), zero_amt.alias("_da"),
-        F.lit(0).cast("long").alias("_dn"), F.lit(False).alias("_real"),
-    )
     amt = F.col(amount).cast("decimal(28,8)") if amount else F.lit(None).cast("decimal(28,8)")
-    per_time = rows.groupBy(key, time_us).agg(
-        F.coalesce(F.sum(amt), zero_amt).cast("decimal(28,8)").alias("_amt"), F.count(amt).alias("_cnt")
+    zero_amt = F.lit(0).cast("decimal(28,8)")
+    # One aggregation of the raw rows feeds both branches below, so the input is scanned and
+    # shuffled once and the other branch reuses that exchange.
+    base = rows.groupBy(key, partner, time_us).agg(
+        F.coalesce(F.sum(amt), zero_amt).cast("decimal(28,8)").alias("_pamt"), F.count(amt).alias("_pcnt")
     )
-    arrive = per_time.select(
-        F.col(key), t.alias("_t"), F.lit(0).cast("long").alias("_dc"), F.col("_amt").alias("_da"),
-        F.col("_cnt").alias("_dn"), F.lit(True).alias("_real"),
+    nb = neighbour_times(base.select(key, partner, time_us), [key, partner], time_us, bucket_width)
+    t = F.col(time_us)
+    gap = F.lit(window_us)
+    after = t + gap + F.lit(1)
+    enters = F.col("prev_time").isNull() | (t - F.col("prev_time") > gap)
+    leaves = F.col("next_time").isNull() | (F.col("next_time") - t > gap)
+    # A partner enters at t when its previous time is more than w earlier, and leaves just
+    # after t + w when its next time is more than w later; both marks come from one pass.
+    marks = nb.select(
+        F.col(key),
+        F.inline(
+            F.array(
+                F.struct(t.alias("_t"), F.when(enters, 1).otherwise(0).cast("long").alias("_dc")),
+                F.struct(after.alias("_t"), F.when(leaves, -1).otherwise(0).cast("long").alias("_dc")),
+            )
+        ),
+    ).filter(F.col("_dc") != 0).select(
+        key, "_t", "_dc", zero_amt.alias("_da"), F.lit(0).cast("long").alias("_dn"), F.lit(False).alias("_real")
     )
-    depart = per_time.select(
-        F.col(key), (t + gap + F.lit(1)).alias("_t"), F.lit(0).cast("long").alias("_dc"),
-        (-F.col("_amt")).cast("decimal(28,8)").alias("_da"), (-F.col("_cnt")).alias("_dn"), F.lit(False).alias("_real"),
+    per_time = base.groupBy(key, time_us).agg(
+        F.sum("_pamt").cast("decimal(28,8)").alias("_amt"), F.sum("_pcnt").alias("_cnt")
     )
-    events = enters.unionByName(leaves).unionByName(arrive).unionByName(depart)
+    # Each time's amounts arrive at t and depart just after t + w.
+    moves = per_time.select(
+        F.col(key),
+        F.inline(
+            F.array(
+                F.struct(
+                    t.alias("_t"), F.col("_amt").alias("_da"), F.col("_cnt").alias("_dn"), F.lit(True).alias("_real")
+                ),
+                F.struct(
+                    after.alias("_t"), (-F.col("_amt")).cast("decimal(28,8)").alias("_da"),
+                    (-F.col("_cnt")).alias("_dn"), F.lit(False).alias("_real"),
+                ),
+            )
+        ),
+    ).select(key, "_t", F.lit(0).cast("long").alias("_dc"), "_da", "_dn", "_real")
+    events = marks.unionByName(moves)
     run = running_sums(events, [key], "_t", ["_dc", "_da", "_dn"], bucket_width)
     return run.filter("_real").select(
         F.col(key),
