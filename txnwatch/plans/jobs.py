@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import evaluation, explain, features, marts, modeling, profiling, quality, retrieval, rules, screens
 from ..operators.staging import stage_transfers
 from ..schema import RULE_NAMES
-from ..session import dataset_tag, output_dir
+from ..session import configure, dataset_tag, output_dir
 from ..sources import corpus, transfers as tsrc
 
 #: Version of stored model artefacts; bump when training changes so old models are not reused.
@@ -25,11 +25,13 @@ MODEL_VERSION = "v1"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The stored table ``name`` of a data folder, read in a session set up for the jobs."""
+    return configure(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tsrc.read_transfers(spark, f"{data_dir.rstrip('/')}/transfers.parquet")
+    """The typed transfer history of a data folder."""
+    return tsrc.read_transfers(configure(spark), f"{data_dir.rstrip('/')}/transfers.parquet")
 
 
 def store(spark: SparkSession, data_dir: str, *parts: str) -> str:
