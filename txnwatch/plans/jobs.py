@@ -428,18 +428,32 @@ def class_weights(spark, data_dir):
     return modeling.class_weights(feature_matrix(spark, data_dir))
 
 
-def _model_parts(spark, data_dir):
-    """Filled matrix joined to its split: (train, test)."""
-    fm = modeling.impute_features(feature_matrix(spark, data_dir))
-    split = modeling.stratified_split(fm)
-    parts = fm.join(split.select("account_id", "split"), "account_id")
-    return parts.filter(F.col("split") == "train").drop("split"), parts.filter(F.col("split") == "test").drop("split")
-
-
 def _exists(spark, path):
     return tsrc._exists(spark, path)
 
 
+def model_matrix(spark, data_dir):
+    """The filled feature matrix with each account's ``split``, stored once per data folder
+    beside the scorer trained on it.
+
+    Training and every later scoring or attribution job read these stored files: boosting
+    makes hundreds of passes over its input, and a short plan over files split by size is
+    much cheaper per pass than re-deriving features from the transfers.
+    """
+    path = store(spark, data_dir, "model", f"matrix-{MODEL_VERSION}")
+    if not _exists(spark, path + "/_SUCCESS"):
+        fm = modeling.impute_features(feature_matrix(spark, data_dir))
+        split = modeling.stratified_split(fm)
+        fm.join(split.select("account_id", "split"), "account_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _model_parts(spark, data_dir):
+    """Stored filled matrix split into (train, test)."""
+    parts = model_matrix(spark, data_dir)
+    return parts.filter(F.col("split") == "train").drop("split"), parts.filter(F.col("split") == "test").drop("split")
+
+
 def scorer_path(spark, data_dir):
     return store(spark, data_dir, "model", f"scorer-{MODEL_VERSION}")
 
