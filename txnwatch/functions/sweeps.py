@@ -85,13 +85,24 @@ def running_sums(
 
 
 def neighbour_times(
-    df: DataFrame, keys: Sequence[str], time_col: str, bucket_width: int = DEFAULT_BUCKET_US
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    bucket_width: int = DEFAULT_BUCKET_US,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """For rows distinct on ``keys`` and ``time_col``, add ``prev_time`` and ``next_time``: the
-    nearest earlier and later time of the same keys (null at the ends)."""
+    nearest earlier and later time of the same keys (null at the ends).
+
+    ``bucket_col`` names a column already holding ``floor(time / bucket_width)``; rows that
+    come partitioned by ``keys`` and that column are then not shuffled again.
+    """
     keys = list(keys)
-    bucket = "_nt_bucket"
-    d = df.withColumn(bucket, F.floor(F.col(time_col) / F.lit(bucket_width))).repartition(*keys, bucket)
+    if bucket_col is None:
+        bucket = "_nt_bucket"
+        d = df.withColumn(bucket, F.floor(F.col(time_col) / F.lit(bucket_width))).repartition(*keys, bucket)
+    else:
+        bucket, d = bucket_col, df
     inside = Window.partitionBy(*keys, bucket).orderBy(time_col)
     d = d.withColumn("_lag", F.lag(time_col).over(inside)).withColumn("_lead", F.lead(time_col).over(inside))
     edges = d.groupBy(*keys, bucket).agg(F.min(time_col).alias("_bmin"), F.max(time_col).alias("_bmax"))
@@ -128,12 +139,14 @@ def rolling_partner_window(
     """
     amt = F.col(amount).cast("decimal(28,8)") if amount else F.lit(None).cast("decimal(28,8)")
     zero_amt = F.lit(0).cast("decimal(28,8)")
-    # One aggregation of the raw rows feeds both branches below, so the input is scanned and
-    # shuffled once and the other branch reuses that exchange.
-    base = rows.groupBy(key, partner, time_us).agg(
+    # The raw rows are shuffled once, by key, partner and time bucket: that layout serves the
+    # aggregation per (key, partner, time) and the neighbour windows alike, and the other
+    # branch below reuses the same exchange.
+    bucketed = rows.withColumn("_pb", F.floor(F.col(time_us) / F.lit(bucket_width))).repartition(key, partner, "_pb")
+    base = bucketed.groupBy(key, partner, "_pb", time_us).agg(
         F.coalesce(F.sum(amt), zero_amt).cast("decimal(28,8)").alias("_pamt"), F.count(amt).alias("_pcnt")
     )
-    nb = neighbour_times(base.select(key, partner, time_us), [key, partner], time_us, bucket_width)
+    nb = neighbour_times(base.select(key, partner, "_pb", time_us), [key, partner], time_us, bucket_width, "_pb")
     t = F.col(time_us)
     gap = F.lit(window_us)
     after = t + gap + F.lit(1)
