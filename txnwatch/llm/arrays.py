@@ -22,7 +22,6 @@ _IS_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _PLACES = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
 @dataclass
@@ -62,24 +61,34 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) <= n:
-        size = max(n + 1, SLICE_BYTES + 1)
-        made = []
-        for base in (_BASE, _BASE_INVERSE):
-            p = np.full(size, base, np.uint64)
-            p[0] = 1
-            made.append(np.multiply.accumulate(p))
-        if size > 4 * SLICE_BYTES:
-            return made[0], made[1]
-        _powers = (made[0], made[1])
-    return _powers
+class _Powers:
+    """Powers of the hash base and of its inverse, kept by each process for slices of usual size."""
+
+    def __init__(self) -> None:
+        self.kept: tuple[np.ndarray, np.ndarray] | None = None
+
+    def __reduce__(self) -> tuple:
+        return _Powers, ()
+
+    def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if self.kept is None or len(self.kept[0]) <= n:
+            made = []
+            for base in (_BASE, _BASE_INVERSE):
+                power = np.full(max(n, SLICE_BYTES) + 1, base, np.uint64)
+                power[0] = 1
+                made.append(np.multiply.accumulate(power))
+            if n > 4 * SLICE_BYTES:
+                return made[0], made[1]
+            self.kept = (made[0], made[1])
+        return self.kept
+
+
+_POWERS = _Powers()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span, equal for equal bytes wherever they stand."""
-    power, inverse = _powers_to(len(data))
+    power, inverse = _POWERS.to(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
