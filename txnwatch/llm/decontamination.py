@@ -14,6 +14,7 @@ possible one, a quarter, with a chance of about one in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,6 @@ COORDINATES = 48
 BLOCK_CHARS = 16 << 20
 
 _SEEDS = np.random.default_rng(23).integers(1 << 62, 1 << 63, (2, COORDINATES), dtype=np.uint64)
-_FILTER_BITS = 20
 
 
 def _hashed(values: np.ndarray, k: int) -> np.ndarray:
@@ -42,17 +42,19 @@ class _Partition:
     def __init__(self, items: np.ndarray, sets: list[np.ndarray]) -> None:
         ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
         flat = np.concatenate(sets)
-        self.least, self.items, self.filter = [], [], np.zeros((COORDINATES, 1 << _FILTER_BITS), bool)
+        self.least, self.items = [], []
+        self.mask = np.uint64((1 << (8 * len(items)).bit_length()) - 1)
+        self.filter = np.zeros((COORDINATES, int(self.mask) + 1), bool)
         for k in range(COORDINATES):
             least = np.minimum.reduceat(_hashed(flat, k), ends[:-1])
             order = np.argsort(least)
             self.least.append(least[order])
             self.items.append(items[order])
-            self.filter[k, least & np.uint64((1 << _FILTER_BITS) - 1)] = True
+            self.filter[k, least & self.mask] = True
 
     def agreeing(self, k: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows and items with the same smallest hash in coordinate ``k``."""
-        maybe = np.flatnonzero(self.filter[k, windows & np.uint64((1 << _FILTER_BITS) - 1)])
+        maybe = np.flatnonzero(self.filter[k, windows & self.mask])
         a = np.searchsorted(self.least[k], windows[maybe], "left")
         counts = np.searchsorted(self.least[k], windows[maybe], "right") - a
         at = np.arange(counts.sum()) + np.repeat(a - np.cumsum(counts) + counts, counts)
@@ -66,12 +68,17 @@ class ItemIndex:
         self.ids, self.sets = np.array(ids, np.int64), []
         for part in slices(pa.array(texts, pa.large_string())):
             self.sets += distinct_by_text(*shingles(part.lowered()))
+
+    def __getstate__(self) -> dict:
+        return {"ids": self.ids, "sets": self.sets}  # each worker hashes the items itself
+
+    @cached_property
+    def partitions(self) -> dict[int, _Partition]:
+        """Items by the power of two at or below their number of shingles."""
         size = np.array([len(s) for s in self.sets], np.int64)
         level = np.where(size > 0, np.log2(np.maximum(size, 1)).astype(int), -1)
-        self.partitions = {}
-        for p in sorted(set(level[level >= 0].tolist())):
-            items = np.flatnonzero(level == p)
-            self.partitions[p] = _Partition(items, [self.sets[i] for i in items])
+        members = {p: np.flatnonzero(level == p) for p in sorted(set(level[level >= 0].tolist()))}
+        return {p: _Partition(items, [self.sets[i] for i in items]) for p, items in members.items()}
 
     def matches(self, texts: Texts, percent: int) -> Iterator[tuple[int, int, int]]:
         """Row in the slice, item number and count of the item's shingles in the text, for every
