@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from .tables import corpus_table
 
-#: Rows of the sample that only serves to order the rules.
-SAMPLE_ROWS = 2000
+#: Rows of the sample that only serves to order the rules, and the length their texts stay below.
+SAMPLE_ROWS = 500
+SAMPLE_CHARS = 50_000
 
 _SPACES = "[\\x20\\x09-\\x0D]+"
+#: Bits that hold a word's place in its text.
+_PLACE_BITS = 25
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,9 @@ RULES = (
     Rule("repeated lines", lambda: (F.col("n_dup_lines") > 3) & (F.col("n_dup_lines") > 0.3 * F.col("n_lines"))),
     Rule("word length", lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words"))),
     Rule("repeated words", lambda: F.col("n_repeat_words") > 0.3 * F.col("n_words")),
-    Rule("capitals", lambda: _count("\\p{Lu}") > 0.4 * F.col("word_chars")),
-    Rule("exclamations", lambda: _count("[!?]") > 0.4 * F.col("n_words")),
-    Rule("letters", lambda: _count("\\p{L}") < 0.5 * F.col("word_chars")),
+    Rule("capitals", lambda: _count("\\p{Lu}++") > 0.4 * F.col("word_chars")),
+    Rule("exclamations", lambda: _count("[!?]++") > 0.4 * F.col("n_words")),
+    Rule("letters", lambda: _count("\\p{L}++") < 0.5 * F.col("word_chars")),
 )
 
 
@@ -56,30 +59,33 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words inside a 3-word window that the text holds twice or more.
 
-    Windows are compared by 64-bit hash: sorted with their places, equal ones stand together.
+    A window is one number: hash bits above its place in the text.  In sorted order equal windows
+    stand together.  The few whose hash bits agree are compared word by word.
     """
-    windows = F.when(
-        F.size(words) >= 3,
-        F.transform(
-            F.sequence(F.lit(0), F.size(words) - 3),
-            lambda i: F.struct(
-                F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")
-            ),
-        ),
-    ).otherwise(F.array().cast("array<struct<h:bigint,i:int>>"))
-
-    def repeated(by_hash: Column) -> Column:
-        def twice(x: Column, at: Column) -> Column:
-            before, after = F.get(by_hash, at - 1)["h"], F.get(by_hash, at + 1)["h"]
-            return F.coalesce(x["h"] == before, F.lit(False)) | F.coalesce(x["h"] == after, F.lit(False))
-
-        return F.transform(F.filter(by_hash, twice), lambda x: x["i"])
+    place = (1 << _PLACE_BITS) - 1
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(~place).bitwiseOR(i),
+    )
+
+    def alike(a: Column, b: Column) -> Column:
+        return a.bitwiseXOR(b).between(0, place)
+
+    def equal(a: Column, b: Column) -> Column:
+        i, j = a.bitwiseAND(place).cast("int"), b.bitwiseAND(place).cast("int")
+        same = [F.get(words, i + k) == F.get(words, j + k) for k in range(3)]
+        return alike(a, b) & same[0] & same[1] & same[2]
+
+    def beside(found: Column, test: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(found, lambda x, at: test(x, F.get(found, at - 1)) | test(x, F.get(found, at + 1)))
 
     def covered(places: Column) -> Column:
-        gaps = F.transform(places, lambda i, at: F.least(F.coalesce(F.get(places, at + 1) - i, F.lit(3)), F.lit(3)))
+        gaps = F.transform(places, lambda i, at: F.coalesce(F.least(F.get(places, at + 1) - i, F.lit(3)), F.lit(3)))
         return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: total + gap)
 
-    return _let(F.sort_array(windows), lambda by_hash: _let(F.sort_array(repeated(by_hash)), covered))
+    repeated = _let(F.sort_array(windows), lambda every: _let(beside(every, alike), lambda some: beside(some, equal)))
+    places = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(place)))
+    return F.when(F.size(words) < 3, F.lit(0).cast("bigint")).otherwise(_let(places, covered))
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -93,23 +99,22 @@ def with_measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.struct("*").alias("row"), "doc_id", text.alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
-    split = docs.select(
-        "*",
-        F.array_remove(F.split("text", _SPACES), "").alias("words"),
-        F.size(lines).alias("n_lines"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
-        F.length(F.translate("text", " \t\n\u000b\f\r", "")).cast("bigint").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("bigint").alias("n_symbols"),
-    )
+    split = docs.select("*", lines.alias("lines"), F.array_remove(F.split("text", _SPACES), "").alias("words"))
+    chars = F.length("text")
     return split.select(
-        "row", "doc_id", "text", F.size("words").cast("bigint").alias("n_words"), "word_chars", "n_symbols", "n_lines",
-        "n_dup_lines", _let(F.col("words"), _repeat_words).alias("n_repeat_words"),
+        "row", "doc_id", "text", F.size("words").cast("bigint").alias("n_words"),
+        F.length(F.translate("text", " \t\n\u000b\f\r", "")).cast("bigint").alias("word_chars"),
+        (chars - F.length(F.translate("text", "#*$%&|<>", ""))).cast("bigint").alias("n_symbols"),
+        F.size("lines").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
+        _repeat_words(F.col("words")).alias("n_repeat_words"),
     )
 
 
-def ordered_rules(measured: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejections per second on the first ``rows`` rows, the best first."""
-    sample = measured.limit(rows).persist()
+def ordered_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """``rules`` by rejections per second on the first ``rows`` texts of usual length, the best first."""
+    first = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter(F.length("text") < SAMPLE_CHARS)
+    sample = with_measures(docs.sparkSession.createDataFrame(first.limit(rows).collect(), first.schema)).persist()
     total = max(sample.count(), 1)
     gains = {}
     for rule in rules:
@@ -124,7 +129,7 @@ def _judged(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     measured = with_measures(docs)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     kept = F.when(F.col("base_failed"), F.lit(False))
-    for rule in ordered_rules(measured, rules):
+    for rule in ordered_rules(docs, rules):
         kept = kept.when(rule.test(), F.lit(False))
     return measured.withColumn("base_failed", failed).withColumn("kept", kept.otherwise(F.lit(True)))
 
