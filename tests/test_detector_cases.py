@@ -22,55 +22,39 @@ def fan_out(spark, rows):
 # --- first fan-out window ------------------------------------------------------------------
 
 
-def test_clear_hit(spark):
-    out = fan_out(spark, [transfer("A", f"D{i}", 6000) for i in range(10)])
-    assert len(out) == 1
-    r = out[0]
-    assert (r.rule_name, r.account_id, r.destination_count, r.total_amount) == ("fan_out", "70:A", 10, 60000.0)
-    assert r.alert_id == "fan_out_000000"
-
-
-def test_too_few_destinations(spark):
-    assert fan_out(spark, [transfer("A", f"D{i}", 100_000) for i in range(3)]) == []
-
+def spread(src, receivers, each, when=T0):
+    """``src`` pays ``each`` to every one of ``receivers`` numbered accounts."""
+    return [transfer(src, f"{src}-{when:%d%H}-{i:02d}", each, when) for i in range(receivers)]
 
-def test_total_too_small(spark):
-    assert fan_out(spark, [transfer("A", f"D{i}", 100) for i in range(10)]) == []
 
+@pytest.mark.parametrize(
+    "receivers, each, severity",
+    [(8, 6250, 1.0), (12, 5000, 1.5), (20, 2500, 2.5), (7, 90_000, None), (8, 6249.99, None), (40, 3.5, None)],
+)
+def test_both_thresholds_are_inclusive(spark, receivers, each, severity):
+    got = [(r.rule_name, r.destination_count, r.severity) for r in fan_out(spark, spread("payer", receivers, each))]
+    assert got == ([("fan_out", receivers, severity)] if severity else [])
 
-def test_activity_outside_the_window(spark):
-    rows = [transfer("A", f"D{i}", 10_000) for i in range(6)]
-    rows += [transfer("A", f"E{i}", 10_000, dt.datetime(2022, 10, 1, 10, 0)) for i in range(6)]
-    assert fan_out(spark, rows) == []
 
+def test_window_gathers_bursts_and_reports_the_moment_it_fills(spark):
+    bursts = [spread("slow", 3, 9_000, T0 + d * DAY) for d in (0, 2, 4, 8, 9)]
+    (alert,) = fan_out(spark, sum(bursts, []))
+    assert (alert.window_start, alert.window_end) == (T0 - DAY, T0 + 4 * DAY)
+    assert (alert.destination_count, alert.total_amount) == (9, 81_000.0)
+    assert fan_out(spark, bursts[0] + bursts[3]) == []
 
-def test_sustained_activity_gives_one_alert(spark):
-    rows = [transfer("A", f"D{d}_{i}", 6000, T0 + d * DAY) for d in range(10) for i in range(10)]
-    out = fan_out(spark, rows)
-    assert [r.account_id for r in out] == ["70:A"]
-    assert out[0].window_end == T0
 
+def test_alerts_are_numbered_by_account(spark):
+    rows = spread("zeta", 9, 7_000) + spread("beta", 30, 7_000, T0 + DAY) + spread("kilo", 2, 7_000)
+    assert {r.account_id: r.alert_id for r in fan_out(spark, rows)} == {
+        "70:beta": "fan_out_000000", "70:zeta": "fan_out_000001",
+    }
 
-def test_empty_input_keeps_the_schema(spark):
-    df = rules.fan_out_first(transfers(spark, []))
-    assert {"alert_id", "rule_name"} <= set(df.columns)
-    assert df.count() == 0
 
-
-def test_missing_columns(spark):
+def test_columns_are_checked_and_kept_without_transfers(spark):
+    assert rules.fan_out_first(transfers(spark, [])).toPandas().columns.tolist() == rules.FAN_OUT_COLUMNS
     with pytest.raises(ValueError, match="missing required columns"):
-        rules.fan_out_first(spark.createDataFrame([(1,)], "foo int"))
-
-
-def test_two_senders(spark):
-    rows = [transfer(s, f"{s}D{i}", 6000) for s in ("A", "B") for i in range(10)]
-    out = fan_out(spark, rows)
-    assert [(r.account_id, r.alert_id) for r in out] == [("70:A", "fan_out_000000"), ("70:B", "fan_out_000001")]
-
-
-def test_severity(spark):
-    out = fan_out(spark, [transfer("A", f"D{i}", 6000) for i in range(16)])
-    assert out[0].severity == 2.0
+        rules.fan_out_first(transfers(spark, []).drop("to_bank"))
 
 
 @pytest.mark.parametrize("late, hits", [(dt.timedelta(0), 1), (dt.timedelta(minutes=1), 0)])

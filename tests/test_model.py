@@ -35,14 +35,13 @@ def trained(spark, matrix, tmp_path_factory):
 
 
 def test_inputs_reject_leaks_and_unknown_columns(matrix):
-    cols = ["account_id", "is_laundering_involved", *modeling.INPUT_COLUMNS, *modeling.EXCLUDED_COLUMNS,
-            *modeling.LEAKING_COLUMNS]
+    cols = [*modeling.ROLES, *modeling.INPUT_COLUMNS]
     modeling.check_roles(cols)
-    with pytest.raises(ValueError, match="no declared role"):
+    with pytest.raises(ValueError, match="surprise"):
         modeling.check_roles([*cols, "surprise"])
-    with pytest.raises(ValueError, match="leak"):
+    with pytest.raises(ValueError, match="laundering_txn_count_sent"):
         modeling.check_roles(cols, [*modeling.INPUT_COLUMNS, "laundering_txn_count_sent"])
-    with pytest.raises(ValueError, match="lacks"):
+    with pytest.raises(ValueError, match="account_id"):
         modeling.check_roles(cols[1:])
     assert len(modeling.INPUT_COLUMNS) == 25
 

@@ -51,3 +51,12 @@ def test_nearest_chunks_match_a_full_scan(spark, sf001):
     got = got.sort_values(["query_id", "rank"])
     assert list(zip(got["query_id"], got["rank"], got["chunk_id"])) == [e[:3] for e in sorted(expected)]
     assert np.allclose(got["distance"].to_numpy(), [e[3] for e in sorted(expected)], rtol=1e-12, atol=1e-12)
+
+
+def test_search_has_no_limit_on_queries(spark):
+    index = spark.createDataFrame([(f"c{i}", "doc", f"text {i}", [float(i), 0.0]) for i in range(9)],
+                                  "chunk_id string, source_doc string, text string, embedding array<float>")
+    queries = spark.range(10_001).selectExpr("id as query_id", "array(cast(id % 9 as float), cast(0 as float)) as embedding")
+    got = retrieval.retrieve(index, queries, 2, index_block=4)
+    assert got.count() == 20_002
+    assert got.filter("rank = 1 and (distance != 0 or chunk_id != concat('c', query_id % 9))").count() == 0

@@ -43,11 +43,11 @@ def brute_window(rows):
     return out
 
 
-@pytest.mark.parametrize("seed, bucket", [(1, 7), (2, 1), (3, 1000)])
-def test_rolling_partner_window(spark, seed, bucket):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_rolling_partner_window(spark, seed):
     rows = random_rows(seed)
     df = spark.createDataFrame(rows, "k string, p string, t long, a decimal(12,2)")
-    got = rolling_partner_window(df, "k", "p", "t", "a", WINDOW, bucket).collect()
+    got = rolling_partner_window(df, "k", "p", "t", "a", WINDOW).collect()
     expected = brute_window(rows)
     assert len(got) == len(expected)
     for r in got:
@@ -103,6 +103,15 @@ def test_positions_and_running_totals(spark):
         assert cum[r[0]] == running
 
 
+@pytest.mark.parametrize("ranges", [4, 200])
+def test_each_position_of_a_million_rows_is_given_once(spark, ranges, scratch_dir):
+    rows = spark.range(1_000_000).select("id", F.xxhash64("id").alias("score"), F.lit("x").alias("extra"))
+    placed = with_position(rows, [F.col("score").asc(), F.col("id").asc()], name="pos", ranges=ranges)
+    placed.write.parquet(f"{scratch_dir}/placed")
+    stored = spark.read.parquet(f"{scratch_dir}/placed")
+    assert stored.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first() == (1, 1_000_000, 1_000_000)
+
+
 def test_exact_percentiles(spark):
     rnd = np.random.default_rng(4)
     values = {g: rnd.normal(size=n).round(3) for g, n in (("g", 101), ("h", 7), ("i", 1))}

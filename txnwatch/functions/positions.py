@@ -1,17 +1,27 @@
-"""Global row positions without a single-task window.
+"""Global row positions and running totals without a single-task window.
 
-An unpartitioned ``row_number()`` moves every row into one task.  Here rows are range
-partitioned on the ordering, numbered inside each range, and shifted by the row counts of
-the ranges before them (a table of one row per range and group).
+An unpartitioned ``row_number()`` moves every row into one task.  Here rows are range partitioned
+on the ordering, numbered inside each range, and shifted by the row counts of the ranges before
+them.  The partitioned rows are written to the shared checkpoint folder once: counts and rows must
+come from the very same ranges, and Spark would otherwise choose range limits for each anew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
+
+def _in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataFrame:
+    checkpoint_dir(df.sparkSession)
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
 
 def with_position(
     df: DataFrame,
@@ -21,23 +31,22 @@ def with_position(
     groups: Sequence[str] = (),
     ranges: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the 1-based (or ``start``-based) position of each row in ``order`` within
-    ``groups``.  ``order`` must be a total order (break ties with a key) for stable results."""
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Add ``name``, a bigint: the position of each row in ``order`` within ``groups``, from
+    ``start``.  ``order`` must be a total order (break ties with a key) for stable results."""
     groups = list(groups)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn(
-        "_range", F.spark_partition_id()
-    )
-    local = Window.partitionBy("_range", *groups).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    counts = numbered.groupBy("_range", *groups).agg(F.max("_local").alias("_cnt"))
+    ranged = _in_ranges(df, [*map(F.col, groups), *order], ranges)
+    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range", *groups).orderBy(*order)))
+    counts = ranged.groupBy("_range", *groups).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_range", *groups, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")
+        F.col("_range").alias("_of"), *[F.col(g).alias(f"_of_{g}") for g in groups],
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+    )
+    same = reduce(
+        Column.__and__, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups], F.col("_range") == F.col("_of")
     )
-    return numbered.join(offsets, ["_range", *groups], "inner").select(
-        *df.columns, (F.col("_local") + F.col("_offset") + F.lit(start - 1)).cast("int").alias(name)
+    return numbered.join(offsets, same).select(
+        *df.columns, (F.col("_local") + F.col("_offset") + F.lit(start - 1)).cast("long").alias(name)
     )
 
 
@@ -50,9 +59,7 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, for each of ``values``, its running total over all rows up to and including this
     one in ``order`` (a total order), without gathering the rows into one task."""
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = _in_ranges(df, order, ranges)
     local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = ranged.select("*", *[F.sum(v).over(local).alias(f"_loc_{v}") for v in values])
     totals = ranged.groupBy("_range").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
@@ -60,6 +67,6 @@ def with_running_totals(
     offsets = totals.select(
         "_range", *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values]
     )
-    return summed.join(offsets, "_range", "inner").select(
+    return summed.join(offsets, "_range").select(
         *df.columns, *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in values]
     )

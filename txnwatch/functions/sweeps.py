@@ -1,20 +1,18 @@
-"""Skew-proof running sums and rolling windows.
+"""Running sums and rolling windows that no busy account slows down.
 
 Spark's sliding RANGE frames re-aggregate the whole frame each time it moves, which is
-quadratic on a busy account, and any window partitioned by account alone puts a hot account
-into a single task.  The helpers here avoid both:
+quadratic on a busy account.  The helpers here avoid that:
 
 * ``running_sums`` splits every key into time buckets.  Bucket totals are summed per key (a
   table with one row per key and bucket), and each bucket then runs its own cumulative sum
-  plus the offset of the buckets before it.  No task ever holds more than one bucket of one
-  key.
-* ``neighbour_times`` finds the previous and next distinct time of a key the same way: a
-  ``lag``/``lead`` inside each bucket, and bucket minima and maxima for the bucket edges.
-* ``rolling_partner_window`` turns those two into a trailing-window distinct count and sum.
-  A partner enters the window when its previous time is more than ``w`` earlier and leaves
-  ``w`` plus one microsecond after a time whose next one is more than ``w`` later; the running
-  sum of those +1/-1 events, read at real event times, is the distinct count.  Amounts enter and
-  leave the same sweep as exact decimals.
+  plus the offset of the buckets before it.
+* ``rolling_partner_window`` gives a trailing-window distinct count and sum.  A partner enters the
+  window when its previous time is more than ``w`` earlier and leaves ``w`` plus one microsecond
+  after a time whose next one is more than ``w`` later; the running sum of those +1/-1 moves, read
+  at real times, is the distinct count.  Amounts enter and leave the same sweep as exact decimals.
+  Transfers are summed per partner and time, and moves per key and time, before they are
+  shuffled.  Times are whole minutes, so even a clearing account has at most half a million rows
+  a year left for its running sum.
 """
 
 from __future__ import annotations
@@ -27,6 +25,9 @@ from pyspark.sql import types as T
 
 from .expressions import MICROS_PER_DAY
 
+#: Exact amounts; sums of them have room for four more digits.
+MONEY = "decimal(34,8)"
+
 #: Default bucket width for splitting one key's timeline: one hour, in microseconds.
 DEFAULT_BUCKET_US = 3_600_000_000
 
@@ -84,113 +85,41 @@ def running_sums(
     return joined.select(*[c for c in df.columns], *out_cols)
 
 
-def neighbour_times(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    bucket_width: int = DEFAULT_BUCKET_US,
-    bucket_col: str | None = None,
-) -> DataFrame:
-    """For rows distinct on ``keys`` and ``time_col``, add ``prev_time`` and ``next_time``: the
-    nearest earlier and later time of the same keys (null at the ends).
-
-    ``bucket_col`` names a column already holding ``floor(time / bucket_width)``; rows that
-    come partitioned by ``keys`` and that column are then not shuffled again.
-    """
-    keys = list(keys)
-    if bucket_col is None:
-        bucket = "_nt_bucket"
-        d = df.withColumn(bucket, F.floor(F.col(time_col) / F.lit(bucket_width))).repartition(*keys, bucket)
-    else:
-        bucket, d = bucket_col, df
-    inside = Window.partitionBy(*keys, bucket).orderBy(time_col)
-    d = d.withColumn("_lag", F.lag(time_col).over(inside)).withColumn("_lead", F.lead(time_col).over(inside))
-    edges = d.groupBy(*keys, bucket).agg(F.min(time_col).alias("_bmin"), F.max(time_col).alias("_bmax"))
-    across = Window.partitionBy(*keys).orderBy(bucket)
-    edges = edges.select(
-        *keys,
-        bucket,
-        F.lag("_bmax").over(across).alias("_pmax"),
-        F.lead("_bmin").over(across).alias("_nmin"),
-    )
-    return d.join(edges, [*keys, bucket], "inner").select(
-        *df.columns,
-        F.coalesce("_lag", "_pmax").alias("prev_time"),
-        F.coalesce("_lead", "_nmin").alias("next_time"),
-    )
-
-
 def rolling_partner_window(
-    rows: DataFrame,
-    key: str,
-    partner: str,
-    time_us: str,
-    amount: str | None,
-    window_us: int,
-    bucket_width: int = DEFAULT_BUCKET_US,
+    rows: DataFrame, key: str, partner: str, time_us: str, amount: str, window_us: int
 ) -> DataFrame:
     """Trailing-window statistics at every distinct time of every key.
 
     ``rows`` holds one row per transfer with a non-null ``key``, ``partner`` and ``time_us``
-    (microseconds); ``amount`` is an optional decimal column whose nulls are skipped.  For
-    every distinct (key, t) the result has ``partners`` (distinct partners among the key's
-    rows timed in ``[t - window_us, t]``), ``window_amount`` (their amount sum, null when no
-    amount is present) and ``amount_rows`` (rows with an amount).
+    (microseconds); ``amount`` is a decimal column whose nulls are skipped.  For every distinct
+    (key, t) the result has ``partners`` (distinct partners among the key's rows timed in
+    ``[t - window_us, t]``), ``window_amount`` (their amount sum, null when no amount is present)
+    and ``amount_rows`` (rows with an amount).
     """
-    amt = F.col(amount).cast("decimal(28,8)") if amount else F.lit(None).cast("decimal(28,8)")
-    zero_amt = F.lit(0).cast("decimal(28,8)")
-    # The raw rows are shuffled once, by key, partner and time bucket: that layout serves the
-    # aggregation per (key, partner, time) and the neighbour windows alike, and the other
-    # branch below reuses the same exchange.
-    bucketed = rows.withColumn("_pb", F.floor(F.col(time_us) / F.lit(bucket_width))).repartition(key, partner, "_pb")
-    base = bucketed.groupBy(key, partner, "_pb", time_us).agg(
-        F.coalesce(F.sum(amt), zero_amt).cast("decimal(28,8)").alias("_pamt"), F.count(amt).alias("_pcnt")
-    )
-    nb = neighbour_times(base.select(key, partner, "_pb", time_us), [key, partner], time_us, bucket_width, "_pb")
-    t = F.col(time_us)
+    amt, t = F.col(amount).cast(MONEY), F.col(time_us)
     gap = F.lit(window_us)
-    after = t + gap + F.lit(1)
-    enters = F.col("prev_time").isNull() | (t - F.col("prev_time") > gap)
-    leaves = F.col("next_time").isNull() | (F.col("next_time") - t > gap)
-    # A partner enters at t when its previous time is more than w earlier, and leaves just
-    # after t + w when its next time is more than w later; both marks come from one pass.
-    marks = nb.select(
-        F.col(key),
-        F.inline(
-            F.array(
-                F.struct(t.alias("_t"), F.when(enters, 1).otherwise(0).cast("long").alias("_dc")),
-                F.struct(after.alias("_t"), F.when(leaves, -1).otherwise(0).cast("long").alias("_dc")),
-            )
-        ),
-    ).filter(F.col("_dc") != 0).select(
-        key, "_t", "_dc", zero_amt.alias("_da"), F.lit(0).cast("long").alias("_dn"), F.lit(False).alias("_real")
+    per_partner = rows.groupBy(key, partner, time_us).agg(
+        F.coalesce(F.sum(amt), F.lit(0)).cast(MONEY).alias("_amount"), F.count(amt).alias("_rows")
+    )
+    near = Window.partitionBy(key, partner).orderBy(time_us)
+    beside = per_partner.select("*", F.lag(t).over(near).alias("_before"), F.lead(t).over(near).alias("_after"))
+    enters = F.when(F.coalesce(t - F.col("_before") <= gap, F.lit(False)), 0).otherwise(1)
+    leaves = F.when(F.coalesce(F.col("_after") - t <= gap, F.lit(False)), 0).otherwise(-1)
+    comes = F.struct(t.alias("_t"), enters.alias("_partners"), F.col("_amount"), F.col("_rows"), F.lit(True).alias("_real"))
+    goes = F.struct(
+        (t + gap + 1).alias("_t"), leaves.alias("_partners"), (-F.col("_amount")).cast(MONEY).alias("_amount"),
+        (-F.col("_rows")).alias("_rows"), F.lit(False).alias("_real"),
     )
-    per_time = base.groupBy(key, time_us).agg(
-        F.sum("_pamt").cast("decimal(28,8)").alias("_amt"), F.sum("_pcnt").alias("_cnt")
+    # One row for each key and time from here on, however many transfers there are.
+    moves = beside.select(key, F.inline(F.array(comes, goes))).groupBy(key, "_t").agg(
+        F.sum("_partners").alias("_partners"), F.sum("_amount").cast(MONEY).alias("_amount"),
+        F.sum("_rows").alias("_rows"), F.max("_real").alias("_real"),
     )
-    # Each time's amounts arrive at t and depart just after t + w.
-    moves = per_time.select(
-        F.col(key),
-        F.inline(
-            F.array(
-                F.struct(
-                    t.alias("_t"), F.col("_amt").alias("_da"), F.col("_cnt").alias("_dn"), F.lit(True).alias("_real")
-                ),
-                F.struct(
-                    after.alias("_t"), (-F.col("_amt")).cast("decimal(28,8)").alias("_da"),
-                    (-F.col("_cnt")).alias("_dn"), F.lit(False).alias("_real"),
-                ),
-            )
-        ),
-    ).select(key, "_t", F.lit(0).cast("long").alias("_dc"), "_da", "_dn", "_real")
-    events = marks.unionByName(moves)
-    run = running_sums(events, [key], "_t", ["_dc", "_da", "_dn"], bucket_width)
-    return run.filter("_real").select(
-        F.col(key),
-        F.col("_t").alias(time_us),
-        F.col("_dc_run").alias("partners"),
-        F.when(F.col("_dn_run") > 0, F.col("_da_run")).alias("window_amount"),
-        F.col("_dn_run").alias("amount_rows"),
+    so_far = Window.partitionBy(key).orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.sum(c).over(so_far).alias(c) for c in ("_partners", "_amount", "_rows")]
+    return moves.select(key, "_t", "_real", *totals).filter("_real").select(
+        key, F.col("_t").alias(time_us), F.col("_partners").alias("partners"),
+        F.when(F.col("_rows") > 0, F.col("_amount")).alias("window_amount"), F.col("_rows").alias("amount_rows"),
     )
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import account_key
-from ..functions.positions import with_position, with_running_totals
+from ..functions.positions import with_running_totals
 from ..schema import RULE_NAMES
 
 RULE_KS = (50, 100, 500, 1000)
@@ -56,14 +56,16 @@ def alert_precision_recall(alerts: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def _first_positions(alerts: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each alerted account's first position in severity order, flagged if it is in ``truth``."""
-    ranked = with_position(
-        alerts.select("account_id", "severity", *[c for c in ("alert_id",) if c in alerts.columns]),
-        [F.col("severity").desc_nulls_last(), F.col("account_id").asc()]
-        + ([F.col("alert_id").asc()] if "alert_id" in alerts.columns else []),
-        name="pos",
-    )
+def _numbered_top(df: DataFrame, order: Sequence[F.Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order`` with their position ``pos``; only these are numbered."""
+    return df.orderBy(*order).limit(k).withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+
+
+def _first_positions(alerts: DataFrame, truth: DataFrame, k: int) -> DataFrame:
+    """Each account's first position among the ``k`` severest alerts, flagged if in ``truth``."""
+    order = [F.col("severity").desc_nulls_last(), F.col("account_id").asc()]
+    order += [F.col("alert_id").asc()] if "alert_id" in alerts.columns else []
+    ranked = _numbered_top(alerts, order, k)
     first = ranked.groupBy("account_id").agg(F.min("pos").alias("pos"))
     t = truth.select("account_id").distinct().withColumn("hit", F.lit(True))
     return first.join(t, "account_id", "left").withColumn("hit", F.coalesce("hit", F.lit(False)))
@@ -72,7 +74,7 @@ def _first_positions(alerts: DataFrame, truth: DataFrame) -> DataFrame:
 def alert_precision_at_k(alerts: DataFrame, truth: DataFrame, ks: Sequence[int] = RULE_KS) -> DataFrame:
     """For the first k alert rows by severity (ties by account): distinct accounts among them,
     those in ``truth`` and their ratio."""
-    first = _first_positions(alerts, truth)
+    first = _first_positions(alerts, truth, max(ks))
     aggs = []
     for k in ks:
         aggs += [
@@ -111,7 +113,7 @@ def rule_evaluation(alerts: DataFrame, truth: DataFrame, rules: Sequence[str] =
     misses, precision and recall against ``truth``.
 
     Truth accounts are repeated once per reported rule (a fixed factor) and stacked with the
-    alerts, so the whole report is two aggregations and no join.
+    alerts, and the few rule names are joined in so that none is missing.
     """
     names = [*rules, "all"]
     alerted = alerts.select("rule_name", "account_id", F.lit(1).alias("a"), F.lit(0).alias("t")).union(
@@ -124,7 +126,8 @@ def rule_evaluation(alerts: DataFrame, truth: DataFrame, rules: Sequence[str] =
     per_account = alerted.union(truths).filter(F.col("rule_name").isin(names)).groupBy("rule_name", "account_id").agg(
         F.max("a").alias("a"), F.max("t").alias("t")
     )
-    per_rule = per_account.groupBy("rule_name").agg(
+    reported = alerts.sparkSession.createDataFrame([(name,) for name in names], "rule_name string")
+    per_rule = reported.join(per_account, "rule_name", "left").groupBy("rule_name").agg(
         F.count_if(F.col("a") == 1).alias("alerted_accounts"),
         F.count_if((F.col("a") == 1) & (F.col("t") == 1)).alias("hits"),
         F.count_if(F.col("t") == 1).alias("truth_n"),
@@ -232,9 +235,10 @@ def roc_auc(scores: DataFrame) -> DataFrame:
 def score_precision_at_k(scores: DataFrame, ks: Sequence[int] = SCORE_KS) -> DataFrame:
     """Positives among the k highest scores (ties by account): precision = hits / k, recall =
     hits / all positives."""
-    ranked = with_position(scores, [F.col("y_proba").desc(), F.col("account_id").asc()], name="pos")
+    top = _numbered_top(scores, [F.col("y_proba").desc(), F.col("account_id").asc()], max(ks))
     y = F.col("y_true") == 1
-    one = ranked.agg(F.count_if(y).alias("p"), *[F.count_if(y & (F.col("pos") <= k)).alias(f"h{k}") for k in ks])
+    hits = top.agg(*[F.count_if(y & (F.col("pos") <= k)).alias(f"h{k}") for k in ks])
+    one = hits.crossJoin(scores.agg(F.count_if(y).alias("p")))  # one row each
     return one.select(
         F.inline(
             F.array(
@@ -261,6 +265,17 @@ def brier_score(scores: DataFrame, calibrated_col: str = "calibrated_proba") ->
     )
 
 
+def score_quality(scores: DataFrame, name: str) -> DataFrame:
+    """``metric`` and, in column ``name``, its value for ``scores``: average precision, ROC area, Brier
+    score, and precision at each of ``SCORE_KS``."""
+    brier = scores.agg(F.avg(F.pow(F.col("y_proba") - F.col("y_true"), 2)).alias("v"))
+    found = average_precision(scores).select(F.lit("average_precision").alias("metric"), F.col("average_precision").alias(name))
+    for metric, part in (("roc_auc", roc_auc(scores)), ("brier_score", brier)):
+        found = found.union(part.select(F.lit(metric), F.col(part.columns[0])))
+    at_k = score_precision_at_k(scores).select(F.concat(F.lit("precision_at_"), "k"), "precision")
+    return found.union(at_k)
+
+
 def precision_lift(rule_at_k: DataFrame, model_at_k: DataFrame) -> DataFrame:
     """Rule and model precision and recall per k with the precision ratio (infinite when only
     the rule's precision is 0, null when both are) and its ``3.1x`` text form."""

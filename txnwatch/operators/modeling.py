@@ -24,29 +24,33 @@ from .features import FEATURE_COLUMNS
 
 ID_COLUMN = "account_id"
 TARGET_COLUMN = "is_laundering_involved"
-EXCLUDED_COLUMNS = ("first_txn_sent_at", "last_txn_sent_at", "first_txn_received_at", "last_txn_received_at")
-LEAKING_COLUMNS = (
-    "laundering_txn_count_sent", "laundering_ratio_sent", "laundering_txn_count_received", "laundering_ratio_received",
-)
+
+#: What each column of the feature table is for; those not named here are model inputs.
+ROLES = {
+    ID_COLUMN: "id",
+    TARGET_COLUMN: "target",
+    "first_txn_sent_at": "context",
+    "last_txn_sent_at": "context",
+    "first_txn_received_at": "context",
+    "last_txn_received_at": "context",
+    "laundering_txn_count_sent": "label",
+    "laundering_ratio_sent": "label",
+    "laundering_txn_count_received": "label",
+    "laundering_ratio_received": "label",
+}
 #: The 25 model inputs, in feature-table order.
-INPUT_COLUMNS = tuple(
-    c for c in FEATURE_COLUMNS if c not in (ID_COLUMN, TARGET_COLUMN, *EXCLUDED_COLUMNS, *LEAKING_COLUMNS)
-)
+INPUT_COLUMNS = tuple(c for c in FEATURE_COLUMNS if c not in ROLES)
 
 
 def check_roles(columns: Sequence[str], inputs: Sequence[str] = INPUT_COLUMNS) -> None:
-    """Fail when a declared column is missing, a column has no declared role, or an input's
-    name mentions the label."""
-    declared = {ID_COLUMN, TARGET_COLUMN, *EXCLUDED_COLUMNS, *LEAKING_COLUMNS, *inputs}
-    missing = [c for c in declared if c not in columns]
-    if missing:
-        raise ValueError(f"feature table lacks declared columns: {sorted(missing)}")
-    undeclared = [c for c in columns if c not in declared]
-    if undeclared:
-        raise ValueError(f"feature table has columns with no declared role: {undeclared}")
-    leaks = [c for c in inputs if "laundering" in c]
-    if leaks:
-        raise ValueError(f"model inputs leak the label: {leaks}")
+    """Compare a feature table with the roles: fail unless it has exactly the columns with a role and
+    ``inputs``, and no input is made from the label."""
+    roles = dict.fromkeys(inputs, "input") | ROLES
+    found = {c: roles.get(c, "none") for c in columns}
+    wrong = sorted({c for c, role in found.items() if role == "none"} | (roles.keys() - found.keys()))
+    wrong += [c for c in inputs if roles[c] != "input" or "laundering" in c]
+    if wrong:
+        raise ValueError(f"columns missing, without a role, or made from the label but used as input: {wrong}")
 
 
 def feature_matrix(feat: DataFrame, inputs: Sequence[str] = INPUT_COLUMNS) -> DataFrame:
@@ -101,21 +105,17 @@ def stratified_split(fm: DataFrame, test_size: float = 0.2, seed: int = 42, labe
     )
 
 
-def class_weights(train: DataFrame, label: str = "label") -> DataFrame:
-    """``account_id, label, weight``: positives weighted by negatives / positives, others 1."""
-    row = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).collect()[0]
+def _weighted(train: DataFrame, label: str = "label") -> DataFrame:
+    """``train`` with ``weight``: negatives / positives for positives, 1 for the others."""
+    row = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
     if not row["p"]:
         raise ValueError("no positive accounts to weight")
-    w = row["n"] / row["p"]
-    return train.select(
-        ID_COLUMN, F.col(label).cast("int").alias("label"),
-        F.when(F.col(label) == 1, F.lit(float(w))).otherwise(F.lit(1.0)).alias("weight"),
-    )
+    return train.withColumn("weight", F.when(F.col(label) == 1, F.lit(row["n"] / row["p"])).otherwise(F.lit(1.0)))
 
 
-def _weighted(train: DataFrame, label: str = "label") -> DataFrame:
-    weights = class_weights(train, label).select(ID_COLUMN, "weight")
-    return train.join(weights, ID_COLUMN)
+def class_weights(train: DataFrame, label: str = "label") -> DataFrame:
+    """``account_id, label, weight``: positives weighted by negatives / positives, others 1."""
+    return _weighted(train, label).select(ID_COLUMN, F.col(label).cast("int").alias("label"), "weight")
 
 
 def scorer_pipeline(
@@ -162,7 +162,8 @@ def score_accounts(model: PipelineModel, test: DataFrame) -> DataFrame:
         ID_COLUMN, F.col("label").cast("int").alias("y_true"), "y_proba"
     )
     scored = scored.withColumn("y_pred", (F.col("y_proba") >= 0.5).cast("int"))
-    return with_position(scored, [F.col("y_proba").desc(), F.col(ID_COLUMN).asc()], name="queue_rank")
+    ranked = with_position(scored, [F.col("y_proba").desc(), F.col(ID_COLUMN).asc()], name="queue_rank")
+    return ranked.withColumn("queue_rank", F.col("queue_rank").cast("int"))
 
 
 def fit_isotonic(scores: DataFrame, score_col: str = "score", label_col: str = "y_true") -> IsotonicRegressionModel:

@@ -21,7 +21,7 @@ from ..functions.expressions import (
     to_micros,
 )
 from ..functions.positions import with_position
-from ..functions.sweeps import DEFAULT_BUCKET_US, days, rolling_partner_window, running_sums
+from ..functions.sweeps import DEFAULT_BUCKET_US, MONEY, days, rolling_partner_window, running_sums
 from ..schema import require_columns
 
 FAN_OUT_COLUMNS = [
@@ -44,7 +44,7 @@ ALL_RULES_COLUMNS = FAN_OUT_COLUMNS + [
     "source_count", "cycle_partner", "cycle_amount", "spike_date", "daily_count",
     "baseline_mean", "baseline_std",
 ]
-AMOUNT = "decimal(28,8)"
+AMOUNT = MONEY
 
 
 def _located(tx: DataFrame, *, receiver: bool = True) -> DataFrame:
@@ -62,11 +62,11 @@ def _located(tx: DataFrame, *, receiver: bool = True) -> DataFrame:
     )
 
 
-def _fan_out_windows(tx, window_days, min_destinations, min_total_amount, bucket_us):
+def _fan_out_windows(tx, window_days, min_destinations, min_total_amount):
     rows = _located(tx)
     stats = rolling_partner_window(
         rows.select(F.col("src").alias("account_id"), F.col("account_to").alias("partner"), "t_us", "amount"),
-        "account_id", "partner", "t_us", "amount", days(window_days), bucket_us,
+        "account_id", "partner", "t_us", "amount", days(window_days),
     )
     return stats.filter(
         (F.col("partners") >= F.lit(min_destinations))
@@ -74,18 +74,24 @@ def _fan_out_windows(tx, window_days, min_destinations, min_total_amount, bucket
     )
 
 
+def fan_out_accounts(
+    tx: DataFrame, *, window_days: float = 5, min_destinations: int = 8, min_total_amount: float = 50000
+) -> DataFrame:
+    """``account_id`` of every sender with a qualifying fan-out window."""
+    return _fan_out_windows(tx, window_days, min_destinations, min_total_amount).select("account_id").distinct()
+
+
 def fan_out_first(
     tx: DataFrame,
     *,
     window_days: float = 5,
     min_destinations: int = 8,
     min_total_amount: float = 50000,
-    bucket_us: int = DEFAULT_BUCKET_US,
 ) -> DataFrame:
     """Each sender's earliest trailing window of ``window_days`` holding at least
     ``min_destinations`` distinct receiving account numbers (bank ignored) and at least
     ``min_total_amount`` paid.  Ids are positions from 0 in account order."""
-    hits = _fan_out_windows(tx, window_days, min_destinations, min_total_amount, bucket_us)
+    hits = _fan_out_windows(tx, window_days, min_destinations, min_total_amount)
     first = hits.groupBy("account_id").agg(
         F.min(F.struct("t_us", "partners", "window_amount")).alias("m")
     )
@@ -108,12 +114,11 @@ def fan_out_peak(
     window_days: float = 5,
     min_destinations: int = 8,
     min_total_amount: float = 50000,
-    bucket_us: int = DEFAULT_BUCKET_US,
 ) -> DataFrame:
     """The fan-out test of ``fan_out_first`` summarised over every qualifying window of a
     sender: first and last qualifying times, and the largest count and amount, each on its
     own.  Severity rounds half away from zero; ids are positions from 1 in account order."""
-    hits = _fan_out_windows(tx, window_days, min_destinations, min_total_amount, bucket_us)
+    hits = _fan_out_windows(tx, window_days, min_destinations, min_total_amount)
     peak = hits.groupBy("account_id").agg(
         F.min("t_us").alias("first_us"),
         F.max("t_us").alias("last_us"),
@@ -138,14 +143,13 @@ def fan_in_rolling(
     *,
     window_days: float = 10,
     min_sources: int = 8,
-    bucket_us: int = DEFAULT_BUCKET_US,
 ) -> DataFrame:
     """Every receiver and incoming transfer time whose trailing ``window_days`` window holds at
     least ``min_sources`` distinct sender keys."""
     rows = _located(tx)
     stats = rolling_partner_window(
         rows.select(F.col("dst").alias("account_id"), F.col("src").alias("partner"), "t_us", "amount"),
-        "account_id", "partner", "t_us", "amount", days(window_days), bucket_us,
+        "account_id", "partner", "t_us", "amount", days(window_days),
     )
     hits = stats.filter(F.col("partners") >= F.lit(min_sources))
     end = from_micros("t_us")

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, explain, features, marts, modeling, profiling, quality, retrieval, rules, screens
+from ..operators import evaluation, explain, features, marts, modeling, networks, profiling, quality, retrieval, rules, screens
 from ..operators.staging import stage_transfers
 from ..schema import RULE_NAMES
 from ..session import configure, dataset_tag, output_dir
@@ -66,12 +66,7 @@ def ingest_transfer_lines(spark, data_dir):
 
 def normalized_delivery_columns(spark, data_dir):
     """The delivery's raw fields under snake-case names from its own header."""
-    lines = table(spark, data_dir, "transfer_lines")
-    header = tsrc.CSV_HEADER.split(",")
-    body = lines.filter((F.col("line") != F.lit(tsrc.CSV_HEADER)) & (F.length("line") > 0))
-    f = F.split(F.regexp_replace("line", "\r$", ""), ",", -1)
-    raw = body.filter(F.size(f) == len(header)).select(*[f.getItem(i) for i in range(len(header))]).toDF(*header)
-    return tsrc.normalize_columns(raw)
+    return tsrc.normalize_columns(tsrc.raw_fields(table(spark, data_dir, "transfer_lines")))
 
 
 # --- detectors and screens -----------------------------------------------------------------
@@ -176,7 +171,9 @@ def build_alert_marts(spark, data_dir):
     the mart tests and store their report; return the stored fact table."""
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     stg = staged_transfers(spark, data_dir)
-    feat = features.account_features(stg)
+    feat_path = store(spark, data_dir, "marts", "account_features")
+    features.account_features(stg).write.mode("overwrite").parquet(feat_path)
+    feat = spark.read.parquet(feat_path)
     dim_path, fct_path = store(spark, data_dir, "marts", "dim_accounts"), store(spark, data_dir, "marts", "fct_alerts")
     marts.dim_accounts(feat).write.mode("overwrite").parquet(dim_path)
     marts.fct_alerts(stg, feat, started).write.mode("overwrite").parquet(fct_path)
@@ -341,6 +338,11 @@ def approx_amount_quantiles(spark, data_dir):
     return profiling.approx_amount_quantiles(transfers(spark, data_dir))
 
 
+def laundering_networks(spark, data_dir):
+    """The accounts of known laundering transfers, grouped into connected networks."""
+    return networks.laundering_networks(transfers(spark, data_dir))
+
+
 # --- evaluation of rules -------------------------------------------------------------------
 
 
@@ -385,8 +387,10 @@ def rule_version_comparison(spark, data_dir):
     tx = transfers(spark, data_dir)
     stg = stage_transfers(tx)
     feat = features.account_features(stg)
+    # The first and the peak window are two summaries of the same hits.
+    fan_out = rules.fan_out_accounts(tx).checkpoint()
     flagged = {
-        "fan_out_first": rules.fan_out_first(tx), "fan_out_peak": rules.fan_out_peak(tx),
+        "fan_out_first": fan_out, "fan_out_peak": fan_out,
         "screen_fan_out": screens.screen_fan_out(tx), "mart_fan_out": marts.mart_fan_out(feat),
         "fan_in_rolling": rules.fan_in_rolling(tx), "screen_fan_in": screens.screen_fan_in(tx),
         "mart_fan_in": marts.mart_fan_in(feat),
@@ -428,20 +432,26 @@ def class_weights(spark, data_dir):
     return modeling.class_weights(feature_matrix(spark, data_dir))
 
 
-def _exists(spark, path):
-    return tsrc._exists(spark, path)
+def model_store(spark, data_dir, *parts):
+    """Folder of the models trained on the transfers as they are now.
+
+    It is named after the names, sizes and times of the transfer files, so a model is never used
+    again once they have changed.
+    """
+    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/transfers.parquet")
+    seen = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return store(spark, data_dir, "model", f"{MODEL_VERSION}-{seen[0]}-{seen[1] % (1 << 64):016x}", *parts)
 
 
 def model_matrix(spark, data_dir):
-    """The filled feature matrix with each account's ``split``, stored once per data folder
-    beside the scorer trained on it.
+    """The filled feature matrix with each account's ``split``, stored once for the present transfers.
 
     Training and every later scoring or attribution job read these stored files: boosting
     makes hundreds of passes over its input, and a short plan over files split by size is
     much cheaper per pass than re-deriving features from the transfers.
     """
-    path = store(spark, data_dir, "model", f"matrix-{MODEL_VERSION}")
-    if not _exists(spark, path + "/_SUCCESS"):
+    path = model_store(spark, data_dir, "matrix")
+    if not tsrc.is_stored(spark, path):
         fm = modeling.impute_features(feature_matrix(spark, data_dir))
         split = modeling.stratified_split(fm)
         fm.join(split.select("account_id", "split"), "account_id").write.mode("overwrite").parquet(path)
@@ -455,47 +465,77 @@ def _model_parts(spark, data_dir):
 
 
 def scorer_path(spark, data_dir):
-    return store(spark, data_dir, "model", f"scorer-{MODEL_VERSION}")
+    return model_store(spark, data_dir, "scorer")
 
 
-def trained_scorer(spark, data_dir):
-    """The saved scorer for this data folder, trained and saved on first use."""
+def trained_scorer(spark, data_dir, retrain=False):
+    """The scorer saved for the present transfers; trained first if there is none, or if ``retrain``."""
     from pyspark.ml import PipelineModel
 
     path = scorer_path(spark, data_dir)
-    if not _exists(spark, path + "/metadata"):
+    if retrain or not tsrc.is_stored(spark, path + "/metadata"):
         train, _ = _model_parts(spark, data_dir)
         modeling.train_scorer(train, path)
     return PipelineModel.load(path)
 
 
 def train_scorer(spark, data_dir):
-    """Training accounts with their fitted probability from the saved scorer."""
+    """Train the scorer; training accounts with their fitted probability."""
     train, _ = _model_parts(spark, data_dir)
-    model = trained_scorer(spark, data_dir)
+    model = trained_scorer(spark, data_dir, retrain=True)
     return modeling.probabilities(model, train).select("account_id", F.col("label").cast("int"), "y_proba")
 
 
-def score_accounts(spark, data_dir):
+def score_accounts(spark, data_dir, retrain=False):
+    """The investigation queue of the test accounts."""
     _, test = _model_parts(spark, data_dir)
-    return modeling.score_accounts(trained_scorer(spark, data_dir), test)
+    return modeling.score_accounts(trained_scorer(spark, data_dir, retrain), test)
 
 
 def train_score_accounts(spark, data_dir):
     """Select inputs, split, train the weighted scorer and score the test accounts; the test
     scores are stored."""
-    scored = score_accounts(spark, data_dir)
-    out = scored.select("account_id", "y_true", "y_proba", "y_pred").orderBy(F.col("y_proba").desc(), "account_id")
-    path = store(spark, data_dir, "model", "test_scores")
-    out.write.mode("overwrite").parquet(path)
+    scored = score_accounts(spark, data_dir, retrain=True)
+    path = model_store(spark, data_dir, "test_scores")
+    scored.select("account_id", "y_true", "y_proba", "y_pred").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy(F.col("y_proba").desc(), "account_id")
 
 
+def scorer_quality_report(spark, data_dir):
+    """Eight metrics of the trained scorer on its test accounts, before and after calibration.
+
+    Both scores are stored, and so is the trained score's lift over the fan-out rule, as CSV.
+    """
+    trained_path, calibrated_path = (model_store(spark, data_dir, n) for n in ("report_trained", "report_calibrated"))
+    score_accounts(spark, data_dir).select("account_id", "y_true", "y_proba").write.mode("overwrite").parquet(trained_path)
+    calibrate_scores(spark, data_dir).write.mode("overwrite").parquet(calibrated_path)
+    trained = spark.read.parquet(trained_path)
+    calibrated = spark.read.parquet(calibrated_path).select("account_id", "y_true", F.col("calibrated_proba").alias("y_proba"))
+    save_precision_lift(spark, data_dir, trained)
+    return evaluation.score_quality(trained, "trained").join(evaluation.score_quality(calibrated, "calibrated"), "metric")
+
+
+def save_precision_lift(spark, data_dir, scores, ks=evaluation.RULE_KS):
+    """Store the lift of ``scores`` over the rolling fan-out rule as CSV with a header; return its folder."""
+    tx = transfers(spark, data_dir)
+    truth = evaluation.laundering_sources(tx)
+    known = float(truth.count())
+    rule = evaluation.alert_precision_at_k(rules.fan_out_peak(tx), truth, ks).select(
+        "k", F.col("precision").alias("rule_precision"), (F.col("hits") / (known or 1.0)).alias("rule_recall")
+    )
+    model = evaluation.score_precision_at_k(scores, ks).select(
+        "k", F.col("precision").alias("model_precision"), F.col("recall").alias("model_recall")
+    )
+    path = store(spark, data_dir, "results", "lift")
+    evaluation.precision_lift(rule, model).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return path
+
+
 def calibrate_scores(spark, data_dir):
     train, test = _model_parts(spark, data_dir)
     return modeling.calibrate_scores(
-        train, test, store(spark, data_dir, "model", f"calibration-scorer-{MODEL_VERSION}"),
-        store(spark, data_dir, "model", f"calibration-map-{MODEL_VERSION}"),
+        train, test, model_store(spark, data_dir, "calibration-scorer"),
+        model_store(spark, data_dir, "calibration-map"),
     )
 
 
@@ -514,12 +554,16 @@ def shap_distribution(spark, data_dir):
 
 
 def explain_top_account(spark, data_dir):
-    return explain.explain_top_account(score_accounts(spark, data_dir), shap_values(spark, data_dir))
+    """The top-scored test account's attributions; no other account's are computed."""
+    _, test = _model_parts(spark, data_dir)
+    scores = score_accounts(spark, data_dir)
+    first = scores.filter("queue_rank = 1").select("account_id")
+    return explain.explain_top_account(scores, explain.shap_values(scorer_path(spark, data_dir), test.join(first, "account_id")))
 
 
 def save_model_results(spark, data_dir):
-    """Store the split, the test scores and the attributions for later sessions; return what
-    was stored with its row count."""
+    """Store the split, the test scores, the attributions and the lift table for later sessions;
+    return what was stored with its row count."""
     train, test = _model_parts(spark, data_dir)
     saved = {}
     split = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
@@ -535,7 +579,9 @@ def save_model_results(spark, data_dir):
             F.lit(name).alias("artefact"), F.lit(path).alias("path"), "rows"
         )
         stacked = c if stacked is None else stacked.unionByName(c)
-    return stacked
+    path = save_precision_lift(spark, data_dir, spark.read.parquet(store(spark, data_dir, "results", "predictions")))
+    lift = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
+    return stacked.unionByName(lift.select(F.lit("lift").alias("artefact"), F.lit(path).alias("path"), "rows"))
 
 
 # --- guidance retrieval --------------------------------------------------------------------

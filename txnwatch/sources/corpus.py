@@ -34,15 +34,11 @@ def _named(files: DataFrame) -> DataFrame:
 
 
 def corpus_files(files: DataFrame, folder: str | None = None) -> DataFrame:
-    """Listed ``.txt`` and ``.pdf`` files lying directly in ``folder`` (by default the
-    shallowest folder of the listing), with ``file_name``, ``stem`` and ``extension``."""
+    """Listed ``.txt`` and ``.pdf`` files lying directly in ``folder`` (by default in any folder
+    called ``guidance``), with ``file_name``, ``stem`` and ``extension``."""
     named = _named(files)
-    if folder is None:
-        top = named.agg(F.min_by("_parent", F.length("_parent")).alias("p")).collect()[0]["p"]
-    else:
-        top = folder.rstrip("/")
     ext = F.regexp_extract("file_name", r"(\.[^.]*)$", 1)
-    keep = F.col("_parent") == F.lit(top)
+    keep = F.col("_parent").rlike("(^|/)guidance$") if folder is None else F.col("_parent") == folder.rstrip("/")
     keep = keep & ext.isin(list(CORPUS_EXTENSIONS))
     return named.filter(keep).select(
         "path", "file_name",

@@ -50,18 +50,18 @@ def scan_transfers(
     return spark.table(view)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended; one that broke off doesn't count."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def convert_to_parquet(tx: DataFrame, path: str) -> DataFrame:
-    """Write ``tx`` as snappy Parquet at ``path`` unless ``path`` exists; return the stored copy."""
+    """Write ``tx`` as snappy Parquet at ``path`` unless it is stored there already; return the stored copy."""
     spark = tx.sparkSession
-    if not _exists(spark, path):
-        tx.select(*TRANSFER_COLUMNS).write.mode("errorifexists").option("compression", "snappy").parquet(path)
+    if not is_stored(spark, path):
+        tx.select(*TRANSFER_COLUMNS).write.mode("overwrite").option("compression", "snappy").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -84,6 +84,19 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def raw_fields(lines: DataFrame) -> DataFrame:
+    """The fields of raw delivery lines as strings under the header's own names.
+
+    Header lines, with or without a carriage return, and empty lines are skipped.  A line that is
+    short of fields has nulls for them, and fields beyond the last name are left out.
+    """
+    header = CSV_HEADER.split(",")
+    line = F.regexp_replace("line", "\r$", "")
+    fields = F.split("line", ",", -1)
+    body = lines.select(line.alias("line")).filter((F.col("line") != CSV_HEADER) & (F.length("line") > 0))
+    return body.select(*[F.get(fields, F.lit(i)) for i in range(len(header))]).toDF(*header)
+
+
 _INT = r"^[+-]?\d+$"
 _DEC = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -142,7 +155,7 @@ def ingest_transfer_lines(lines: DataFrame, target: str, quarantine: str) -> Dat
     """Parse a delivery and store good rows at ``target`` and bad lines at ``quarantine`` as
     Parquet.  An existing target is left untouched; returns the stored good rows."""
     spark = lines.sparkSession
-    if not _exists(spark, target):
+    if not is_stored(spark, target):
         good, bad = parse_transfer_lines(lines)
         bad.write.mode("overwrite").parquet(quarantine)
         good.write.mode("errorifexists").option("compression", "snappy").parquet(target)
