@@ -154,7 +154,7 @@ cc0-1.0 | 9 | zero | creative commons zero(?: v?1 0)?(?: universal)?
 cc-by-nc-nd-4.0 | 9 | cc | cc by nc nd 4 0
 cc-by-nc-nd-3.0 | 9 | cc | cc by nc nd 3 0
 cc-by-nc-nd | 8 | cc | cc by nc nd
-cc-by-nc-nd | 8 | noderivatives | (?:creative commons )?attribution non ?commercial no ?derivatives(?: [1-4] 0)?(?: international)?
+cc-by-nc-nd | 8 | attribution | (?:creative commons )?attribution non ?commercial no ?derivatives(?: [1-4] 0)?(?: international)?
 cc-by-nc-sa-4.0 | 9 | cc | cc by nc sa 4 0
 cc-by-nc-sa-3.0 | 9 | cc | cc by nc sa 3 0
 cc-by-nc-sa | 8 | cc | cc by nc sa
