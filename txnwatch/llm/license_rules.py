@@ -195,7 +195,7 @@ ogl-uk-3.0 | 9 | government | open government licen[cs]e(?: (?:version |v )?3 0)
 etalab-2.0 | 9 | ouverte | licence ouverte(?: open licence)?(?: (?:version |v )?2 0)?
 dl-de | 9 | datenlizenz | datenlizenz deutschland(?: namensnennung| zero)?(?: (?:version )?2 0)?
 openrail | 9 | openrail | (?:creativeml |bigscience |bigcode )?openrail(?: m)?(?: licen[cs]e)?
-rail | 7 | rail | responsible ai licen[cs]e
+rail | 7 | responsible | responsible ai licen[cs]e
 public-domain | 7 | domain | (?:released |placed |dedicated )?(?:in|into|to) the public domain
 public-domain | 6 | domain | (?:is|are) (?:in the )?public domain
 public-domain | 6 | gemeinfrei | gemeinfrei
