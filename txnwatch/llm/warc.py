@@ -153,7 +153,7 @@ def write_archives(
         marks.select("page_id", "digest", F.col("newest").alias("refers_to")), allowMissingColumns=True
     )
     order = ["part", "page_id", "digest", F.col("refers_to").asc_nulls_last(), "url"]
-    dealt = rows.withColumn("part", part_of("page_id")).repartition("part").sortWithinPartitions(*order)
+    dealt = rows.withColumn("part", part_of("page_id")).repartition(ranges, "part").sortWithinPartitions(*order)
     temporary = f"_temporary-{uuid.uuid4().hex}"
     written = kept_in_shared_folder(dealt.mapInArrow(_write(folder, temporary, file_bytes), _MANIFEST))
     done = kept_in_shared_folder(written.mapInArrow(_commit(folder), _MANIFEST)).drop("temporary")
