@@ -14,7 +14,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, explain, features, marts, modeling, networks, profiling, quality, retrieval, rules, screens
+from ..operators import (
+    drift, evaluation, explain, features, marts, modeling, networks, profiling, quality, retrieval, rules, screens, text_search,
+)
 from ..operators.staging import stage_transfers
 from ..schema import RULE_NAMES
 from ..session import configure, dataset_tag, output_dir
@@ -417,6 +419,21 @@ def feature_matrix(spark, data_dir):
     return modeling.feature_matrix(account_features(spark, data_dir))
 
 
+def monitor_input_drift(
+    spark, data_dir,
+    baseline=(_dt.date(2024, 3, 4), _dt.date(2024, 3, 10)), current=(_dt.date(2024, 3, 11), _dt.date(2024, 3, 17)),
+):
+    """How far the model inputs moved between two periods, each given by its first and last day."""
+    tx = transfers(spark, data_dir)
+
+    def matrix(first, last):
+        start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (first, last + _dt.timedelta(days=1)))
+        within = tx.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+        return modeling.feature_matrix(features.account_features(stage_transfers(within)))
+
+    return drift.input_drift(matrix(*baseline), matrix(*current))
+
+
 def impute_features(spark, data_dir):
     """Nulls per model input; the filled matrix is stored beside the report."""
     fm = feature_matrix(spark, data_dir)
@@ -612,3 +629,33 @@ def retrieve_guidance(spark, data_dir, n_results=5):
         table(spark, data_dir, "chunk_vectors"), table(spark, data_dir, "guidance_queries"), n_results
     )
     return hits.select("query_id", "text", "source_doc", "distance")
+
+
+def search_guidance_by_text(spark, data_dir, n_results=5):
+    """The nearest guidance chunks to every question of the analysts' backlog, from its text alone."""
+    hits = text_search.search_by_text(
+        table(spark, data_dir, "chunk_vectors"), table(spark, data_dir, "encoder_terms"),
+        table(spark, data_dir, "analyst_questions"), "question_text", n_results,
+    )
+    return hits.select("question_id", "rank", "chunk_id", "source_doc", "text", "distance")
+
+
+#: How an alert of each rule is put in words; its metric follows.
+ALERT_TEXTS = {
+    "fan_out": "Account with many destinations",
+    "fan_in": "Account with many sources",
+    "cycle": "Account with many reciprocal partners",
+    "velocity": "Account with rapid transactions per day",
+}
+
+
+def retrieve_for_alert(spark, data_dir, n_results=5):
+    """The nearest guidance chunks to each mart alert, put in words by its rule and metric."""
+    words = F.create_map(*[F.lit(x) for pair in ALERT_TEXTS.items() for x in pair])
+    alerts = fct_alerts(spark, data_dir).select(
+        "alert_key", F.concat(words[F.col("rule_name")], F.lit(": "), F.col("metric_value").cast("long")).alias("alert_text")
+    )
+    hits = text_search.search_by_text(
+        table(spark, data_dir, "chunk_vectors"), table(spark, data_dir, "encoder_terms"), alerts, "alert_text", n_results
+    )
+    return hits.select("alert_key", "rank", "alert_text", "chunk_id", "source_doc", "text", "distance")
