@@ -153,7 +153,8 @@ def write_archives(
         marks.select("page_id", "digest", F.col("newest").alias("refers_to")), allowMissingColumns=True
     )
     order = ["part", "page_id", "digest", F.col("refers_to").asc_nulls_last(), "url"]
-    dealt = rows.withColumn("part", part_of("page_id")).repartition(ranges, "part").sortWithinPartitions(*order)
+    # Each range is a partition of its own; by hash, several would share one.
+    dealt = rows.withColumn("part", part_of("page_id")).repartitionById(ranges, F.col("part")).sortWithinPartitions(*order)
     temporary = f"_temporary-{uuid.uuid4().hex}"
     written = kept_in_shared_folder(dealt.mapInArrow(_write(folder, temporary, file_bytes), _MANIFEST))
     done = kept_in_shared_folder(written.mapInArrow(_commit(folder), _MANIFEST)).drop("temporary")
@@ -210,12 +211,13 @@ def _read(folder: str):
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the archives that the manifest of ``folder`` lists, one task for each file.
+    """All records of the archives that the manifest of ``folder`` lists, files dealt evenly over tasks.
 
     The payload of a response is checked against its digest; ``html`` is null for a revisit.
     """
-    listed = spark.read.schema("file string").parquet(f"{folder}/_manifest").repartition("file")
-    return listed.mapInArrow(
+    listed = spark.read.schema("file string").parquet(f"{folder}/_manifest")
+    # A number of its own keeps the tasks apart: the list is tiny, the files are not.
+    return listed.repartition(min(listed.count(), MAX_RANGES) or 1).mapInArrow(
         _read(folder),
         "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, html string",
     )
