@@ -39,8 +39,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``), or the one
+    already set on the running context."""
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
     spark.sparkContext.setCheckpointDir(path)
