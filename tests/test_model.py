@@ -113,11 +113,12 @@ def test_tree_shapley_values_match_brute_force(spark, trained, matrix):
 
 def test_calibration_is_monotone_and_bounded(spark, trained, tmp_path):
     _, _, train, test = trained
-    out = modeling.calibrate_scores(train, test, str(tmp_path / "m"), str(tmp_path / "iso"), trees=4, depth=3)
+    model, isotonic = str(tmp_path / "m"), str(tmp_path / "iso")
+    modeling.train_calibrated(train, model, isotonic, trees=4, depth=3)
+    out = modeling.calibrated_scores(test, model, isotonic)
     rows = sorted((r.raw_proba, r.calibrated_proba) for r in out.collect())
     assert rows and all(0.0 <= c <= 1.0 for _, c in rows)
     assert all(a[1] <= b[1] + 1e-12 for a, b in zip(rows, rows[1:]))
-    assert os.path.isdir(tmp_path / "m") and os.path.isdir(tmp_path / "iso")
 
 
 def test_isotonic_map_pools_adjacent_violators(spark):
@@ -143,3 +144,32 @@ def test_average_precision_and_roc_area(four_scores):
 def test_precision_at_k_divides_by_k(four_scores):
     got = {r.k: (r.precision, r.recall) for r in evaluation.score_precision_at_k(four_scores, (1, 2, 10)).collect()}
     assert got == {1: (1.0, 0.5), 2: (0.5, 0.5), 10: (0.2, 1.0)}
+
+
+def test_queues_before_and_after_calibration(spark):
+    scores = spark.createDataFrame(
+        [("a", 0, 0.9, 0.5), ("b", 1, 0.8, 0.6), ("c", 1, 0.7, 0.5), ("d", 0, 0.1, 0.0)],
+        "account_id string, y_true int, raw_proba double, calibrated_proba double",
+    )
+    got = {r.k: tuple(r)[1:] for r in evaluation.calibrated_precision_at_k(scores, (1, 2, 10)).collect()}
+    assert got == {
+        1: (0, 0.0, 0.0, 1, 1.0, 0.5, 0),
+        2: (1, 0.5, 0.5, 1, 0.5, 0.5, 2),
+        10: (2, 0.2, 1.0, 2, 0.2, 1.0, 4),
+    }
+
+
+def test_classification_report_of_five_accounts(spark):
+    scores = spark.createDataFrame(
+        [("a", 1, 0.9), ("b", 1, 0.2), ("c", 0, 0.7), ("d", 0, 0.1), ("e", 0, 0.3)], "account_id string, y_true int, y_proba double"
+    )
+    cells = evaluation.confusion_matrix(scores).collect()
+    assert sorted(tuple(r)[-1] for r in cells) == [1, 1, 1, 2]
+
+
+def test_main_reasons_are_the_largest_contributions(spark):
+    shap = spark.createDataFrame(
+        [("a", "x", 0.1), ("a", "y", -0.5), ("a", "w", 0.5), ("b", "x", 0.0)], "account_id string, feature string, contribution double"
+    )
+    got = {r.account_id: (r.top_features, r.contributions) for r in explain.main_reasons(shap, 2).collect()}
+    assert got == {"a": (["w", "y"], [0.5, -0.5]), "b": (["x"], [0.0])}

@@ -256,6 +256,28 @@ def score_precision_at_k(scores: DataFrame, ks: Sequence[int] = SCORE_KS) -> Dat
     )
 
 
+def calibrated_precision_at_k(scores: DataFrame, ks: Sequence[int] = SCORE_KS) -> DataFrame:
+    """Hits, precision and recall among the first k accounts by ``raw_proba`` and by
+    ``calibrated_proba`` (ties by account), and how many accounts both queues share."""
+    queues = {}
+    for name in ("raw", "calibrated"):
+        top = _numbered_top(scores, [F.col(f"{name}_proba").desc(), F.col("account_id").asc()], max(ks))
+        queues[name] = top.select("account_id", "y_true", F.col("pos").alias(name))
+    both = queues["raw"].join(queues["calibrated"], ["account_id", "y_true"], "full")
+    per_k = both.withColumn("k", F.explode(F.array(*map(F.lit, ks)))).groupBy("k").agg(
+        *[F.count_if((F.col("y_true") == 1) & (F.col(name) <= F.col("k"))).alias(f"{name}_hits") for name in queues],
+        F.count_if((F.col("raw") <= F.col("k")) & (F.col("calibrated") <= F.col("k"))).alias("shared_accounts"),
+    )
+    known = scores.agg(F.count_if(F.col("y_true") == 1).alias("known"))
+    measures = [
+        c for name in queues for c in (
+            F.col(f"{name}_hits"), (F.col(f"{name}_hits") / F.col("k")).alias(f"{name}_precision"),
+            F.coalesce(_ratio(F.col(f"{name}_hits"), F.col("known")), F.lit(0.0)).alias(f"{name}_recall"),
+        )
+    ]
+    return per_k.crossJoin(known).select("k", *measures, "shared_accounts")  # one row of known positives
+
+
 def brier_score(scores: DataFrame, calibrated_col: str = "calibrated_proba") -> DataFrame:
     """Mean squared probability error before and after calibration, and the improvement."""
     raw = F.avg(F.pow(F.col("y_proba") - F.col("y_true"), 2))

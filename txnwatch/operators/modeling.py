@@ -186,31 +186,29 @@ def isotonic_map(scores: DataFrame, score_col: str = "score", label_col: str = "
     return out.select(F.col("s").alias("score"), "accounts", "positives", F.col("calibrated").cast("double"))
 
 
-def calibrate_scores(
+def train_calibrated(
     train: DataFrame,
-    test: DataFrame,
-    model_path: str | None = None,
-    map_path: str | None = None,
+    model_path: str,
+    map_path: str,
     *,
     holdout: float = 0.1,
     seed: int = 42,
     trees: int = 200,
     depth: int = 5,
     learning_rate: float = 0.1,
-) -> DataFrame:
-    """Fit a second weighted model on 90% of ``train``, an isotonic map on the other 10%, and
-    return each test account's ``y_true, raw_proba, calibrated_proba``; both are saved."""
+) -> None:
+    """Fit a second weighted model on 90% of ``train`` and an isotonic map on the other 10%; save both."""
     parts = stratified_split(train.select(ID_COLUMN, "label"), test_size=holdout, seed=seed)
     fit_part = train.join(parts.filter(F.col("split") == "train").select(ID_COLUMN), ID_COLUMN)
     cal_part = train.join(parts.filter(F.col("split") == "test").select(ID_COLUMN), ID_COLUMN)
     model = train_scorer(fit_part, model_path, trees=trees, depth=depth, learning_rate=learning_rate, seed=seed)
-    cal = probabilities(model, cal_part).select(F.col("y_proba").alias("score"), F.col("label").alias("y_true"))
-    iso = fit_isotonic(cal)
-    if map_path:
-        iso.write().overwrite().save(map_path)
-    raw = probabilities(model, test).select(ID_COLUMN, F.col("label").cast("int").alias("y_true"), F.col("y_proba").alias("s"))
-    out = iso.transform(raw)
-    return out.select(
-        ID_COLUMN, "y_true", F.col("s").alias("raw_proba"),
-        F.least(F.greatest(F.col("calibrated"), F.lit(0.0)), F.lit(1.0)).alias("calibrated_proba"),
-    )
+    held = probabilities(model, cal_part).select(F.col("y_proba").alias("score"), F.col("label").alias("y_true"))
+    fit_isotonic(held).write().overwrite().save(map_path)
+
+
+def calibrated_scores(accounts: DataFrame, model_path: str, map_path: str) -> DataFrame:
+    """``accounts`` with ``raw_proba`` of the saved model and ``calibrated_proba`` of the saved map."""
+    raw = probabilities(PipelineModel.load(model_path), accounts).withColumnRenamed("y_proba", "s")
+    mapped = IsotonicRegressionModel.load(map_path).transform(raw)
+    limited = F.least(F.greatest(F.col("calibrated"), F.lit(0.0)), F.lit(1.0))
+    return mapped.withColumn("calibrated_proba", limited).withColumnRenamed("s", "raw_proba").drop("calibrated")

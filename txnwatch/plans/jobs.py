@@ -13,12 +13,15 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import (
     drift, evaluation, explain, features, marts, modeling, networks, profiling, quality, retrieval, rules, screens, text_search,
+    third_party_cycles,
 )
+from ..functions.positions import with_position
 from ..operators.staging import stage_transfers
-from ..schema import RULE_NAMES
+from ..schema import RULE_NAMES, TRANSFER_COLUMNS, TRANSFER_SCHEMA
 from ..session import configure, dataset_tag, output_dir
 from ..sources import corpus, transfers as tsrc
 
@@ -86,6 +89,11 @@ def cycle_legs(spark, data_dir):
     return rules.cycle_legs(transfers(spark, data_dir))
 
 
+def cycle_via_third_account(spark, data_dir):
+    """Money that returns to its sender through two other accounts within three days."""
+    return third_party_cycles.cycle_via_third_account(transfers(spark, data_dir))
+
+
 def velocity_spikes(spark, data_dir):
     return rules.velocity_spikes(transfers(spark, data_dir))
 
@@ -171,8 +179,11 @@ def dim_accounts(spark, data_dir):
 def build_alert_marts(spark, data_dir):
     """Store the account dimension and the alert fact table (replacing earlier builds), run
     the mart tests and store their report; return the stored fact table."""
+    return _stored_marts(spark, data_dir, staged_transfers(spark, data_dir))
+
+
+def _stored_marts(spark, data_dir, stg):
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    stg = staged_transfers(spark, data_dir)
     feat_path = store(spark, data_dir, "marts", "account_features")
     features.account_features(stg).write.mode("overwrite").parquet(feat_path)
     feat = spark.read.parquet(feat_path)
@@ -188,6 +199,48 @@ def build_alert_marts(spark, data_dir):
     return fct
 
 
+def transfer_history(spark, data_dir):
+    """The stored history: the transfers and the good rows of the new delivery, told apart by ``part``.
+
+    Each part replaces its own folder, so a job that runs again, or that broke off, adds no row twice.
+    The malformed lines of the delivery are stored in a quarantine.  The transfers are copied once, until
+    their files change.
+    """
+    good, bad = tsrc.parse_transfer_lines(table(spark, data_dir, "transfer_lines"))
+    bad.write.mode("overwrite").parquet(store(spark, data_dir, "delivery_quarantine"))
+    path = store(spark, data_dir, "history", transfers_version(spark, data_dir))
+    tsrc.convert_to_parquet(transfers(spark, data_dir), f"{path}/part=transfers")
+    good.select(*TRANSFER_COLUMNS).write.mode("overwrite").parquet(f"{path}/part=delivery")
+    return spark.read.schema(StructType([*TRANSFER_SCHEMA.fields, StructField("part", StringType())])).parquet(path)
+
+
+def refresh_alerts_after_delivery(spark, data_dir):
+    """Add the new delivery to the history, rebuild the marts from it and compare the alerts.
+
+    One row per alert before or after: its metric and severity on both sides, and whether it is new,
+    changed, cleared or unchanged.
+    """
+    history = transfer_history(spark, data_dir)
+    sides = {}
+    for side, fct in (
+        ("old", fct_alerts(spark, data_dir)), ("new", _stored_marts(spark, data_dir, stage_transfers(history.drop("part")))),
+    ):
+        sides[side] = fct.select(
+            "alert_key", "rule_name", "account_id", F.col("metric_value").alias(f"{side}_metric"),
+            F.col("severity").alias(f"{side}_severity"), F.lit(True).alias(f"in_{side}"),
+        )
+    both = sides["old"].join(sides["new"], ["alert_key", "rule_name", "account_id"], "full")
+    status = (
+        F.when(F.col("in_old").isNull(), "new").when(F.col("in_new").isNull(), "cleared")
+        .when(F.col("old_metric").eqNullSafe(F.col("new_metric")), "unchanged").otherwise("changed")
+    )
+    path = store(spark, data_dir, "marts", "alert_changes")
+    both.select(
+        "alert_key", "rule_name", "account_id", "old_metric", "new_metric", "old_severity", "new_severity", status.alias("status")
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def mart_test_report(fct: DataFrame, dim: DataFrame) -> DataFrame:
     """Failure counts of the mart tests: unique alert keys, known rule names, alerts whose
     account is in the dimension, unique and present dimension ids."""
@@ -449,15 +502,16 @@ def class_weights(spark, data_dir):
     return modeling.class_weights(feature_matrix(spark, data_dir))
 
 
-def model_store(spark, data_dir, *parts):
-    """Folder of the models trained on the transfers as they are now.
-
-    It is named after the names, sizes and times of the transfer files, so a model is never used
-    again once they have changed.
-    """
+def transfers_version(spark, data_dir):
+    """A name that changes with the names, sizes or times of the transfer files."""
     files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/transfers.parquet")
     seen = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return store(spark, data_dir, "model", f"{MODEL_VERSION}-{seen[0]}-{seen[1] % (1 << 64):016x}", *parts)
+    return f"{seen[0]}-{seen[1] % (1 << 64):016x}"
+
+
+def model_store(spark, data_dir, *parts):
+    """Folder of the models trained on the transfers as they are now; once they change, it is another one."""
+    return store(spark, data_dir, "model", f"{MODEL_VERSION}-{transfers_version(spark, data_dir)}", *parts)
 
 
 def model_matrix(spark, data_dir):
@@ -525,7 +579,7 @@ def scorer_quality_report(spark, data_dir):
     """
     trained_path, calibrated_path = (model_store(spark, data_dir, n) for n in ("report_trained", "report_calibrated"))
     score_accounts(spark, data_dir).select("account_id", "y_true", "y_proba").write.mode("overwrite").parquet(trained_path)
-    calibrate_scores(spark, data_dir).write.mode("overwrite").parquet(calibrated_path)
+    calibrate_scores(spark, data_dir, retrain=False).write.mode("overwrite").parquet(calibrated_path)
     trained = spark.read.parquet(trained_path)
     calibrated = spark.read.parquet(calibrated_path).select("account_id", "y_true", F.col("calibrated_proba").alias("y_proba"))
     save_precision_lift(spark, data_dir, trained)
@@ -548,12 +602,61 @@ def save_precision_lift(spark, data_dir, scores, ks=evaluation.RULE_KS):
     return path
 
 
-def calibrate_scores(spark, data_dir):
-    train, test = _model_parts(spark, data_dir)
-    return modeling.calibrate_scores(
-        train, test, model_store(spark, data_dir, "calibration-scorer"),
-        model_store(spark, data_dir, "calibration-map"),
+def calibrated_model(spark, data_dir, retrain=False):
+    """Paths of the second model and its calibration map for the present transfers; both are trained
+    first if either is missing, or if ``retrain``."""
+    paths = tuple(model_store(spark, data_dir, name) for name in ("calibration-scorer", "calibration-map"))
+    if retrain or not all(tsrc.is_stored(spark, path + "/metadata") for path in paths):
+        modeling.train_calibrated(_model_parts(spark, data_dir)[0], *paths)
+    return paths
+
+
+def calibrate_scores(spark, data_dir, retrain=True):
+    """Train the second model and its calibration map, and score the test accounts with both."""
+    _, test = _model_parts(spark, data_dir)
+    scored = modeling.calibrated_scores(test, *calibrated_model(spark, data_dir, retrain))
+    return scored.select("account_id", F.col("label").cast("int").alias("y_true"), "raw_proba", "calibrated_proba")
+
+
+def calibrated_precision_at_k(spark, data_dir):
+    """Whether calibration changes the head of the investigation queue of the test accounts."""
+    return evaluation.calibrated_precision_at_k(calibrate_scores(spark, data_dir, retrain=False))
+
+
+def score_delivery_accounts(spark, data_dir):
+    """Queue the accounts of a new delivery by the saved calibrated model; the scores are stored.
+
+    Their inputs come from the transfers and the delivery together.  Nothing is trained on the delivery.
+    """
+    model = calibrated_model(spark, data_dir)
+    known = transfers(spark, data_dir)
+    delivered = tsrc.parse_transfer_lines(table(spark, data_dir, "transfer_lines"))[0].select(*known.columns)
+    sides = F.array_distinct(F.array("src_account_id", "dst_account_id"))
+    touched = stage_transfers(delivered).select(F.explode(sides).alias("account_id")).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("delivered_count")
+    )
+    before = features.account_universe(stage_transfers(known)).select("account_id", F.lit(False).alias("is_new"))
+    matrix = modeling.impute_features(modeling.feature_matrix(features.account_features(stage_transfers(known.union(delivered)))))
+    scored = modeling.calibrated_scores(matrix.join(touched, "account_id"), *model).join(before, "account_id", "left")
+    rows = scored.select(
+        "account_id", "delivered_count", F.coalesce("is_new", F.lit(True)).alias("is_new"), "raw_proba", "calibrated_proba"
+    )
+    order = [F.col("calibrated_proba").desc(), F.col("raw_proba").desc(), F.col("account_id").asc()]
+    path = store(spark, data_dir, "delivery_scores")
+    queue = with_position(rows, order, name="queue_rank").withColumn("queue_rank", F.col("queue_rank").cast("int"))
+    queue.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def score_alerted_accounts(spark, data_dir):
+    """Every alert of the fact table with the scorer's probability for its account, best first."""
+    scores = modeling.probabilities(trained_scorer(spark, data_dir), model_matrix(spark, data_dir)).select("account_id", "y_proba")
+    alerts = fct_alerts(spark, data_dir).select(
+        "alert_key", "rule_name", "account_id", "metric_value", "severity", "ground_truth_label"
     )
+    order = [F.col("y_proba").desc(), F.col("severity").desc(), F.col("alert_key").asc()]
+    queue = with_position(alerts.join(scores, "account_id", "left").select(*alerts.columns, "y_proba"), order, name="queue_rank")
+    return queue.withColumn("queue_rank", F.col("queue_rank").cast("int"))
 
 
 def shap_values(spark, data_dir):
@@ -651,11 +754,41 @@ ALERT_TEXTS = {
 
 def retrieve_for_alert(spark, data_dir, n_results=5):
     """The nearest guidance chunks to each mart alert, put in words by its rule and metric."""
+    hits = _passages(spark, data_dir, fct_alerts(spark, data_dir), n_results)
+    return hits.select("alert_key", "rank", "alert_text", "chunk_id", "source_doc", "text", "distance")
+
+
+def _passages(spark, data_dir, alerts, n_results=5):
     words = F.create_map(*[F.lit(x) for pair in ALERT_TEXTS.items() for x in pair])
-    alerts = fct_alerts(spark, data_dir).select(
-        "alert_key", F.concat(words[F.col("rule_name")], F.lit(": "), F.col("metric_value").cast("long")).alias("alert_text")
+    asked = alerts.select(
+        "alert_key", "account_id",
+        F.concat(words[F.col("rule_name")], F.lit(": "), F.col("metric_value").cast("long")).alias("alert_text"),
     )
-    hits = text_search.search_by_text(
-        table(spark, data_dir, "chunk_vectors"), table(spark, data_dir, "encoder_terms"), alerts, "alert_text", n_results
+    return text_search.search_by_text(
+        table(spark, data_dir, "chunk_vectors"), table(spark, data_dir, "encoder_terms"), asked, "alert_text", n_results
     )
-    return hits.select("alert_key", "rank", "alert_text", "chunk_id", "source_doc", "text", "distance")
+
+
+def build_case_files(spark, data_dir):
+    """Store one case file per alerted account: the rules it hit, its score with the main reasons, and
+    the guidance passages that match its severest alert."""
+    alerts_path = store(spark, data_dir, "cases", "alerts")
+    fct_alerts(spark, data_dir).write.mode("overwrite").parquet(alerts_path)
+    alerts = spark.read.parquet(alerts_path)
+    # An account has at most one alert per rule.
+    cases = alerts.groupBy("account_id").agg(
+        F.array_join(F.array_sort(F.collect_set("rule_name")), ",").alias("rules"),
+        F.min(F.struct((-F.col("severity")).alias("order"), "rule_name", "alert_key", "metric_value")).alias("severest"),
+    )
+    accounts = model_matrix(spark, data_dir).join(cases.select("account_id"), "account_id")
+    scores = modeling.probabilities(trained_scorer(spark, data_dir), accounts).select("account_id", "y_proba")
+    reasons = explain.main_reasons(explain.shap_values(scorer_path(spark, data_dir), accounts))
+    found = _passages(spark, data_dir, cases.select("account_id", "severest.*"))
+    passages = found.groupBy("account_id").agg(F.sort_array(F.collect_list(F.struct("rank", "chunk_id", "text"))).alias("found"))
+    nothing = F.array().cast("array<string>")
+    path = store(spark, data_dir, "cases", "files")
+    cases.join(scores, "account_id", "left").join(reasons, "account_id", "left").join(passages, "account_id", "left").select(
+        "account_id", "rules", "y_proba", "top_features", "contributions",
+        F.coalesce("found.chunk_id", nothing).alias("chunk_ids"), F.coalesce("found.text", nothing).alias("passages"),
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
