@@ -163,8 +163,11 @@ def test_classification_report_of_five_accounts(spark):
     scores = spark.createDataFrame(
         [("a", 1, 0.9), ("b", 1, 0.2), ("c", 0, 0.7), ("d", 0, 0.1), ("e", 0, 0.3)], "account_id string, y_true int, y_proba double"
     )
-    cells = evaluation.confusion_matrix(scores).collect()
-    assert sorted(tuple(r)[-1] for r in cells) == [1, 1, 1, 2]
+    assert evaluation.confusion_matrix(scores).first().asDict() == {"tn": 2, "fp": 1, "fn": 1, "tp": 1}
+    got = {r.label: (r.precision, r.recall, r.f1, r.support) for r in evaluation.classification_report(scores).collect()}
+    assert got["0"] == pytest.approx((2 / 3, 2 / 3, 2 / 3, 3)) and got["1"] == pytest.approx((0.5, 0.5, 0.5, 2))
+    assert got["accuracy"] == pytest.approx((0.6, 0.6, 0.6, 5))
+    assert got["macro avg"] == pytest.approx((7 / 12, 7 / 12, 7 / 12, 5)) and got["weighted avg"] == pytest.approx((0.6, 0.6, 0.6, 5))
 
 
 def test_main_reasons_are_the_largest_contributions(spark):

@@ -60,3 +60,16 @@ def test_search_has_no_limit_on_queries(spark):
     got = retrieval.retrieve(index, queries, 2, index_block=4)
     assert got.count() == 20_002
     assert got.filter("rank = 1 and (distance != 0 or chunk_id != concat('c', query_id % 9))").count() == 0
+
+
+def test_an_index_that_fails_its_check_replaces_nothing(spark, scratch_dir):
+    def rows(*keys):
+        return spark.createDataFrame([(c, d, "text", [1.0, 0.0]) for c, d in keys],
+                                     "chunk_id string, source_doc string, text string, embedding array<float>")
+
+    same_stem = rows(("a_000", "a.txt"), ("a_000", "a.pdf"))
+    path = f"{scratch_dir}/index"
+    assert tuple(retrieval.build_vector_index(same_stem, path, ("source_doc", "chunk_id")).first()) == (2, 2, 2)
+    with pytest.raises(ValueError, match="chunk_id repeats"):
+        retrieval.build_vector_index(rows(("b_000", "b.txt"), ("b_000", "b.txt")), path)
+    assert {r.source_doc for r in spark.read.parquet(path).collect()} == {"a.txt", "a.pdf"}

@@ -216,31 +216,27 @@ def top_senders(tx: DataFrame, k: int = 100) -> DataFrame:
 APPROX_COLUMNS = ("from_bank", "to_bank", "account_from", "account_to", "sender_key", "receiver_key")
 
 
-def approx_column_profile(tx: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Row count, null count and HyperLogLog distinct estimate of the banks, account numbers
-    and full account keys.  Columns whose estimate is under ``exact_below`` are recounted
-    exactly in a second, cheap pass (few distinct values), so small counts are exact."""
+def approx_column_profile(tx: DataFrame, log_entries: int = 15) -> DataFrame:
+    """Row count, null count and estimated distinct values of the banks, account numbers and full
+    account keys, in one pass.
+
+    Theta sketches of ``2 ** log_entries`` entries are exact up to that many distinct values; beyond,
+    the standard error is one in the square root of the entries (0.6 % by default).
+    """
     keyed = tx.select(
         "from_bank", "to_bank", "account_from", "account_to",
         account_key("from_bank", "account_from").alias("sender_key"),
         account_key("to_bank", "account_to").alias("receiver_key"),
     )
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in APPROX_COLUMNS:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"), F.approx_count_distinct(c, rsd).alias(f"{c}__approx")]
-    first = keyed.agg(*aggs).collect()[0]
-    small = [c for c in APPROX_COLUMNS if first[f"{c}__approx"] < exact_below]
-    exact = {}
-    if small:
-        row = keyed.agg(*[F.countDistinct(c).alias(c) for c in small]).collect()[0]
-        exact = {c: row[c] for c in small}
-    data = [
-        (c, int(first["rows"]), int(first[f"{c}__nulls"]), int(exact.get(c, first[f"{c}__approx"])))
+    found = keyed.agg(*[
+        F.struct(
+            F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c).cast("string"), log_entries)).alias("approx_distinct"),
+        ).alias(c)
         for c in APPROX_COLUMNS
-    ]
-    return tx.sparkSession.createDataFrame(
-        data, "column_name string, row_count bigint, null_count bigint, approx_distinct bigint"
-    )
+    ])
+    return found.select(F.inline(F.array(*APPROX_COLUMNS)))
 
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)

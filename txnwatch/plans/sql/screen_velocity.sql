@@ -1,36 +1,5 @@
 -- Senders with an active day at least three deviations above their previous 30 days' active days.
-WITH tx AS (
-    SELECT CAST(from_bank AS VARCHAR) || ':' || account_from AS src,
-           CAST(to_bank AS VARCHAR) || ':' || account_to AS dst,
-           account_to, "timestamp" AS t, amount_paid AS amount
-    FROM transfers
-    WHERE "timestamp" IS NOT NULL AND from_bank IS NOT NULL AND account_from IS NOT NULL
-      AND to_bank IS NOT NULL AND account_to IS NOT NULL
-),
-keyed AS (
-    SELECT CAST(from_bank AS VARCHAR) || ':' || account_from AS src,
-           CAST(to_bank AS VARCHAR) || ':' || account_to AS dst
-    FROM transfers
-    WHERE from_bank IS NOT NULL AND account_from IS NOT NULL AND to_bank IS NOT NULL AND account_to IS NOT NULL
-),
-fo AS (
-    SELECT src AS account_id, 'fan_out' AS rule_name, count(DISTINCT dst) AS destination_count,
-           round(count(DISTINCT dst) / 8 * 100) / 100 AS severity
-    FROM keyed GROUP BY src HAVING count(DISTINCT dst) >= 8
-),
-fi AS (
-    SELECT dst AS account_id, 'fan_in' AS rule_name, count(DISTINCT src) AS source_count,
-           round(count(DISTINCT src) / 8 * 100) / 100 AS severity
-    FROM keyed GROUP BY dst HAVING count(DISTINCT src) >= 8
-),
-cy AS (
-    SELECT o.src AS account_id, 'cycle' AS rule_name, count(*) AS cycle_count,
-           round(sum(o.amount) / 1000000 * 100) / 100 AS severity
-    FROM tx o JOIN tx r ON r.src = o.dst AND r.dst = o.src AND r.t > o.t AND r.t <= o.t + INTERVAL 3 DAYS
-    WHERE o.amount >= 1000
-    GROUP BY o.src
-),
-daily AS (
+WITH daily AS (
     SELECT CAST(from_bank AS VARCHAR) || ':' || account_from AS src, CAST("timestamp" AS DATE) AS d, count(*) AS c
     FROM transfers
     WHERE "timestamp" IS NOT NULL AND from_bank IS NOT NULL AND account_from IS NOT NULL
