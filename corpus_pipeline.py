@@ -17,6 +17,9 @@ from txnwatch.llm import byte_bpe, decontamination, near_duplicates, personal_da
 from txnwatch.llm.tables import corpus_table
 from txnwatch.session import output_dir
 
+#: Share of common shingles, in percent, from which two documents count as copies.
+COPY_PERCENT = 80
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject."""
@@ -25,7 +28,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document of smallest id of every near-duplicate group."""
-    copies = near_duplicates.near_duplicate_groups(docs).filter("not kept").select("doc_id").distinct()
+    copies = near_duplicates.near_duplicate_groups(docs, COPY_PERCENT).filter("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
