@@ -35,3 +35,12 @@ def test_a_seeded_label_finds_values_of_unknown_form(spark):
     assert clean[7].text == "later [IDENTIFIER] again" and clean[8].text == texts[8] and clean[9].text is None
     assert clean[12].text == "write to [EMAIL] or [IP], card [CARD], call [PHONE]." and clean[12].spans == 1
     assert personal_data.personal_data_spans(docs.limit(0)).count() == 0
+
+
+def test_forms_teach_the_labels_before_them(spark):
+    texts = [f"phone: +1 555 010 {i:04d}" for i in range(6)] + ["phone: 5550173322", "room: 5550173399"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.all_spans for r in personal_data.personal_data_spans(docs).collect()}
+    assert [[(personal_data.KINDS[s.kind], s.start, s.end) for s in rows[i]] for i in (0, 6, 7)] == [
+        [("phone", 7, 22)], [("identifier", 7, 17)], [],
+    ]

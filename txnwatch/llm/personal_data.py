@@ -1,8 +1,8 @@
 """Personal data and credentials by bootstrapped contextual extraction.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.  They and
-credentials of a well-known form are the seeds.  A seed behind a label, such as ``token = "``,
-induces that label as a pattern.  Spark then scores the graph of patterns and the identifiers seen
+credentials of a well-known form are the seeds.  A seed behind a label, such as ``token = "`` or
+``phone: ``, induces that label as a pattern.  Spark then scores the graph of patterns and the identifiers seen
 behind them: a pattern is as good as its identifiers, and an identifier as its best pattern.
 Identifiers of high score that no form covers are found wherever they stand.
 """
@@ -40,7 +40,7 @@ _SEED_LABELS = frozenset({"password", "passwd", "secret", "api_key"})
 _DIGIT_OR_AT = np.isin(np.arange(256), list(b"0123456789@"))
 
 _SPAN = "struct<start:int,kind:int,end:int>"
-_SEEN = "struct<start:int,end:int,value:string,pattern:string,seed:boolean>"
+_SEEN = "struct<start:int,end:int,value:string,pattern:string,seed:boolean,covered:boolean>"
 
 
 def _luhn(digits: str) -> bool:
@@ -74,21 +74,32 @@ def spans_by_form(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _pattern(text: str, start: int) -> str | None:
+    label = _LABEL.search(text[max(0, start - 40) : start])
+    return f"{label[1].lower()} {label[2]}" if label else None
+
+
 def identifiers(text: str) -> Iterator[tuple[int, int, str, str | None, bool]]:
     """Start, end and value of every token of 8 to 200 characters with a digit, the label before
     it, if any, and whether it is a seed."""
     for m in _IDENTIFIER.finditer(text):
         if 8 <= m.end() - m.start() <= 200:
-            label = _LABEL.search(text[max(0, m.start() - 40) : m.start()])
-            pattern = f"{label[1].lower()} {label[2]}" if label else None
-            seed = bool(_KNOWN.fullmatch(m[0])) or bool(label and label[1].lower() in _SEED_LABELS)
+            pattern = _pattern(text, m.start())
+            seed = bool(_KNOWN.fullmatch(m[0])) or bool(pattern and pattern[:-2] in _SEED_LABELS)
             yield m.start(), m.end(), m[0], pattern, seed
 
 
+def _candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
+    """The identifiers outside ``spans``, and the labelled ones of ``spans`` as seeds; a last field
+    marks the latter, which only teach patterns, as they are found already."""
+    taught = [(s, e, text[s:e], pattern, True, True) for s, _, e in spans if (pattern := _pattern(text, s))]
+    return taught + [(*t, False) for t in identifiers(text) if not any(s <= t[0] and t[1] <= e for s, _, e in spans)]
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
     seen = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()),
-                               ("pattern", pa.string()), ("seed", pa.bool_())]))
+                               ("pattern", pa.string()), ("seed", pa.bool_()), ("covered", pa.bool_())]))
     for batch in batches:
         spans: list[list] = [[] for _ in range(batch.num_rows)]
         tokens: list[list] = [[] for _ in range(batch.num_rows)]
@@ -98,8 +109,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in np.flatnonzero(counts) + texts.first:  # the others hold neither a digit nor an @
                 text = batch["text"][row].as_py()
                 spans[row] = spans_by_form(text)
-                tokens[row] = [t for t in identifiers(text)
-                               if not any(s <= t[0] and t[1] <= e for s, _, e in spans[row])]
+                tokens[row] = _candidates(text, spans[row])
         to_dicts = lambda rows, kind: [[dict(zip(kind.value_type.names, x, strict=True)) for x in r] for r in rows]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"], pa.array(to_dicts(spans, span), span), pa.array(to_dicts(tokens, seen), seen)],
@@ -146,7 +156,7 @@ def personal_data_spans(docs: DataFrame, rounds: int = ROUNDS, confidence: float
     seen = scanned.select("text_key", F.inline("seen"))
     kind = F.lit(KINDS.index("identifier")).alias("kind")
     found = (
-        seen.join(_trusted_values(seen, rounds, confidence), "value")
+        seen.filter("not covered").join(_trusted_values(seen, rounds, confidence), "value")
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("start", kind, "end")).alias("more"))
     )
