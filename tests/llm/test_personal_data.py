@@ -44,3 +44,16 @@ def test_forms_teach_the_labels_before_them(spark):
     assert [[(personal_data.KINDS[s.kind], s.start, s.end) for s in rows[i]] for i in (0, 6, 7)] == [
         [("phone", 7, 22)], [("identifier", 7, 17)], [],
     ]
+
+
+def test_a_labelled_value_is_taken_whole(spark):
+    long = "aB+/" * 75 + "x1=="
+    cases = {
+        f"secret = {long} end": long, "password: hunter.": "hunter", 'passwd="correct horse" x': "correct horse",
+        "db?user=jo&password=abc&x=1": "abc", "api_key = a1b2c3d4e5.f6g7h8i9j0": "a1b2c3d4e5.f6g7h8i9j0",
+        "note: hunter came": None, "time 12:30 and a: b": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    for row in personal_data.personal_data_spans(docs).collect():
+        text, want = list(cases.items())[row.doc_id]
+        assert [text[s.start : s.end] for s in row.all_spans] == ([want] if want else []), text

@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are found by their form.
 credentials of a well-known form are the seeds.  A seed behind a label, such as ``token = "`` or
 ``phone: ``, induces that label as a pattern.  Spark then scores the graph of patterns and the identifiers seen
 behind them: a pattern is as good as its identifiers, and an identifier as its best pattern.
-Identifiers of high score that no form covers are found wherever they stand.
+Identifiers of high score that no form covers are found wherever they stand.  Values that could
+be plain words are found only behind the labels of credentials and of trusted identifiers.
 """
 
 from __future__ import annotations
@@ -37,10 +38,22 @@ _LABEL = re.compile(r"([^\W\d]+) ?([=:]) ?[\"']?$")
 _KNOWN = re.compile(r"AKIA[0-9A-Z]{16}|[0-9a-f]{32,64}")
 #: Labels whose values are credentials by definition.
 _SEED_LABELS = frozenset({"password", "passwd", "secret", "api_key"})
-_DIGIT_OR_AT = np.isin(np.arange(256), list(b"0123456789@"))
+_SEED_LABEL = rf"(?:{'|'.join(sorted(_SEED_LABELS))}) ?[=:]"
+#: What follows a label: a quoted string, a number in groups, or all up to a space, the next
+#: parameter, a closing tag or the label of a credential.
+_VALUE = re.compile(
+    r"(?:(?<=[^\W\d])|(?<=[^\W\d] ))[=:] ?(?:"
+    rf"\"((?:(?!{_SEED_LABEL})(?:\\.|[^\"\\\n]))+)\"|'((?:(?!{_SEED_LABEL})(?:\\.|[^'\\\n]))+)'|[\"'<]?("
+    r"[+(]?[0-9][0-9() .-]*[0-9](?=[.,;:!?)]*(?:\s|$))"
+    rf"|(?:(?!{_SEED_LABEL}|[&,;?][^\W\d]{{1,40}}=|</)\S)+))",
+    re.IGNORECASE,
+)
+#: Values of 8 characters or more with a digit; with spaces only if they are numbers.
+_TELLING = re.compile(r"(?=.{8})(?:(?=\D*[0-9])\S+|[0-9() +.-]+)")
+_MARKS = np.isin(np.arange(256), list(b"0123456789@=:"))
 
 _SPAN = "struct<start:int,kind:int,end:int>"
-_SEEN = "struct<start:int,end:int,value:string,pattern:string,seed:boolean,covered:boolean>"
+_SEEN = "struct<start:int,end:int,value:string,pattern:string,seed:boolean,covered:boolean,word:boolean>"
 
 
 def _luhn(digits: str) -> bool:
@@ -80,33 +93,64 @@ def _pattern(text: str, start: int) -> str | None:
 
 
 def identifiers(text: str) -> Iterator[tuple[int, int, str, str | None, bool]]:
-    """Start, end and value of every token of 8 to 200 characters with a digit, the label before
+    """Start, end and value of every token of 8 characters or more with a digit, the label before
     it, if any, and whether it is a seed."""
     for m in _IDENTIFIER.finditer(text):
-        if 8 <= m.end() - m.start() <= 200:
+        if m.end() - m.start() >= 8:
             pattern = _pattern(text, m.start())
             seed = bool(_KNOWN.fullmatch(m[0])) or bool(pattern and pattern[:-2] in _SEED_LABELS)
             yield m.start(), m.end(), m[0], pattern, seed
 
 
+def labelled_values(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and label of the whole value behind every label, whatever it consists of."""
+    for m in _VALUE.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(".,;:)]}>\"'`"))
+        label = _LABEL.search(text[max(0, m.start() - 40) : m.start() + 1])
+        if label and start < end:
+            yield start, end, f"{label[1].lower()} {label[2]}"
+
+
 def _candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """The identifiers outside ``spans``, and the labelled ones of ``spans`` as seeds; a last field
-    marks the latter, which only teach patterns, as they are found already."""
-    taught = [(s, e, text[s:e], pattern, True, True) for s, _, e in spans if (pattern := _pattern(text, s))]
-    return taught + [(*t, False) for t in identifiers(text) if not any(s <= t[0] and t[1] <= e for s, _, e in spans)]
+    """Identifiers and labelled values outside ``spans``, and the labelled ones of ``spans`` as seeds.
+
+    Two fields follow those of ``identifiers``: whether the place is covered by another span, so
+    that it only teaches, and whether the value could be a plain word.  Such a value is named
+    together with its label, as it says nothing about other places.
+    """
+    out = [(s, e, text[s:e], pattern, True, True, False) for s, _, e in spans if (pattern := _pattern(text, s))]
+    tokens = {t[:2]: t for t in identifiers(text)}
+    places = iter(sorted(tokens))
+    place = next(places, None)
+    for start, end, pattern in labelled_values(text):
+        if (start, end) in tokens:
+            continue
+        seed, value = pattern[:-2] in _SEED_LABELS, text[start:end]
+        word = not _TELLING.fullmatch(value)
+        out.append((start, end, f"{pattern} {value}" if word else value, pattern, seed, False, word))
+        while place and place[0] < start:
+            place = next(places, None)
+        while seed and place and place[1] <= end:  # parts of a credential are known elsewhere, too
+            if place[0] == start or not re.search(r"\s", value):
+                out.append((*tokens.pop(place)[:3], None, True, True, False))
+            place = next(places, None)
+    out += [(*t, False, False) for t in tokens.values()]
+    return [t for t in out if t[5] or not any(s <= t[0] and t[1] <= e for s, _, e in spans)]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
     seen = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()),
-                               ("pattern", pa.string()), ("seed", pa.bool_()), ("covered", pa.bool_())]))
+                               ("pattern", pa.string()), ("seed", pa.bool_()), ("covered", pa.bool_()), ("word", pa.bool_())]))
     for batch in batches:
         spans: list[list] = [[] for _ in range(batch.num_rows)]
         tokens: list[list] = [[] for _ in range(batch.num_rows)]
         for texts in slices(batch["text"]):
-            marks = np.flatnonzero(_DIGIT_OR_AT[texts.data])
+            marks = np.flatnonzero(_MARKS[texts.data])
             counts = np.diff(np.searchsorted(marks, texts.offsets))
-            for row in np.flatnonzero(counts) + texts.first:  # the others hold neither a digit nor an @
+            for row in np.flatnonzero(counts) + texts.first:  # the others hold no digit, @ or label
                 text = batch["text"][row].as_py()
                 spans[row] = spans_by_form(text)
                 tokens[row] = _candidates(text, spans[row])
@@ -121,8 +165,11 @@ def _trusted_values(seen: DataFrame, rounds: int, confidence: float) -> DataFram
     """``value`` of the identifiers that a pattern or their form vouches for.
 
     Patterns and values form a graph.  Two unknown values are counted for every pattern besides
-    its own, so one lucky seed does not make a pattern.
+    its own, so one lucky seed does not make a pattern.  Possible words are no part of the graph;
+    they are trusted behind patterns most of whose values are.
     """
+    labelled = seen.filter("pattern is not null").select("pattern", "value", "word", "seed").distinct()
+    seen = seen.filter("not word")
     values = seen.groupBy("value").agg(F.max("seed").alias("seed"))
     edges = kept_in_shared_folder(seen.filter("pattern is not null").select("pattern", "value").distinct())
     scores = values.select("value", F.col("seed").cast("double").alias("score"))
@@ -137,7 +184,15 @@ def _trusted_values(seen: DataFrame, rounds: int, confidence: float) -> DataFram
                 F.when(F.col("seed") | (F.col("best") >= confidence), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
             )
         )
-    return scores.filter(F.col("score") >= confidence).select("value")
+    known = scores.filter(F.col("score") >= confidence).select("value")
+    sure = F.col("known").isNotNull() | (F.col("word") & F.col("seed"))
+    patterns = (
+        labelled.join(known.withColumn("known", F.lit(True)), "value", "left")
+        .groupBy("pattern")
+        .agg((F.count_if(sure) / (F.count(F.lit(1)) + 2)).alias("share"))
+    )
+    words = labelled.filter("word").join(patterns, "pattern").filter(F.col("seed") | (F.col("share") >= confidence))
+    return known.unionAll(words.select("value").distinct())
 
 
 def personal_data_spans(docs: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE) -> DataFrame:
