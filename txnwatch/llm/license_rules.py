@@ -39,25 +39,40 @@ isc | 9 | isc | isc licen[cs]e
 isc | 9 | copy | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 ntp | 8 | ntp | ntp licen[cs]e
 gpl-3.0 | 9 | gnu | gnu general public licen[cs]e (?:as published by the free software foundation )?(?:either )?(?:version|v) ?3(?: 0)?
-gpl-3.0 | 9 | gpl | gpl ?(?:version |v )?3(?: 0)?(?: only| or later)?
+gpl-3.0 | 9 | gpl | gpl (?:version |v )?3(?: 0)?(?: only| or later)?
+gpl-3.0 | 9 | gpl3 | gpl3(?: 0)?(?: only| or later)?
+gpl-3.0 | 9 | gplv | gplv 3(?: 0)?(?: only| or later)?
+gpl-3.0 | 9 | gplversion | gplversion 3(?: 0)?(?: only| or later)?
 gpl-3.0 | 9 | gplv3 | gplv3
 gpl-2.0 | 9 | gnu | gnu general public licen[cs]e (?:as published by the free software foundation )?(?:either )?(?:version|v) ?2(?: 0)?
-gpl-2.0 | 9 | gpl | gpl ?(?:version |v )?2(?: 0)?(?: only| or later)?
+gpl-2.0 | 9 | gpl | gpl (?:version |v )?2(?: 0)?(?: only| or later)?
+gpl-2.0 | 9 | gpl2 | gpl2(?: 0)?(?: only| or later)?
+gpl-2.0 | 9 | gplv | gplv 2(?: 0)?(?: only| or later)?
+gpl-2.0 | 9 | gplversion | gplversion 2(?: 0)?(?: only| or later)?
 gpl-2.0 | 9 | gplv2 | gplv2
 gpl-1.0 | 9 | gnu | gnu general public licen[cs]e (?:version|v) ?1(?: 0)?
 gpl | 5 | gnu | gnu general public licen[cs]e
 gpl | 5 | gpl | (?:gnu )?gpl(?: licen[cs]e| licensed)?
 gpl-classpath | 9 | classpath | (?:with )?(?:the )?classpath exception
 lgpl-3.0 | 9 | lesser | (?:gnu )?lesser general public licen[cs]e (?:version|v) ?3(?: 0)?
-lgpl-3.0 | 9 | lgpl | lgpl ?(?:version |v )?3(?: 0)?
+lgpl-3.0 | 9 | lgpl | lgpl (?:version |v )?3(?: 0)?
+lgpl-3.0 | 9 | lgpl3 | lgpl3(?: 0)?
+lgpl-3.0 | 9 | lgplv | lgplv 3(?: 0)?
+lgpl-3.0 | 9 | lgplversion | lgplversion 3(?: 0)?
 lgpl-3.0 | 9 | lgplv3 | lgplv3
 lgpl-2.1 | 9 | lesser | (?:gnu )?lesser general public licen[cs]e (?:version|v) ?2 1
-lgpl-2.1 | 9 | lgpl | lgpl ?(?:version |v )?2 1
+lgpl-2.1 | 9 | lgpl | lgpl (?:version |v )?2 1
+lgpl-2.1 | 9 | lgpl2 | lgpl2 1
+lgpl-2.1 | 9 | lgplv | lgplv 2 1
+lgpl-2.1 | 9 | lgplversion | lgplversion 2 1
 lgpl-2.0 | 9 | library | (?:gnu )?library general public licen[cs]e(?: (?:version|v) ?2(?: 0)?)?
 lgpl | 6 | lesser | (?:gnu )?lesser general public licen[cs]e
 lgpl | 6 | lgpl | (?:gnu )?lgpl
 agpl-3.0 | 9 | affero | (?:gnu )?affero general public licen[cs]e (?:version|v) ?3(?: 0)?
-agpl-3.0 | 9 | agpl | agpl ?(?:version |v )?3(?: 0)?
+agpl-3.0 | 9 | agpl | agpl (?:version |v )?3(?: 0)?
+agpl-3.0 | 9 | agpl3 | agpl3(?: 0)?
+agpl-3.0 | 9 | agplv | agplv 3(?: 0)?
+agpl-3.0 | 9 | agplversion | agplversion 3(?: 0)?
 agpl-3.0 | 9 | agplv3 | agplv3
 agpl | 6 | affero | (?:gnu )?affero general public licen[cs]e
 agpl | 6 | agpl | (?:gnu )?agpl
@@ -106,11 +121,12 @@ openssl | 9 | openssl | this product includes software developed by the openssl
 ssleay | 8 | ssleay | original ssleay licen[cs]e
 curl | 8 | curl | curl licen[cs]e
 unlicense | 9 | unlicense | (?:the )?unlicense
-unlicense | 9 | encumbered | this is free and unencumbered software released into the public domain
+unlicense | 9 | unencumbered | this is free and unencumbered software released into the public domain
 unlicense | 9 | unencumbered | free and unencumbered software released into the public domain
 wtfpl | 9 | wtfpl | wtfpl
 wtfpl | 9 | want | do what the .{1,8} you want to public licen[cs]e
-beerware | 9 | beer | beer ?ware licen[cs]e
+beerware | 9 | beer | beer ware licen[cs]e
+beerware | 9 | beerware | beerware licen[cs]e
 beerware | 9 | beerware | beerware
 postgresql | 9 | postgresql | postgresql licen[cs]e
 ofl-1.1 | 9 | font | (?:sil )?open font licen[cs]e(?: (?:version |v )?1 1)?
