@@ -57,3 +57,11 @@ def test_a_labelled_value_is_taken_whole(spark):
     for row in personal_data.personal_data_spans(docs).collect():
         text, want = list(cases.items())[row.doc_id]
         assert [text[s.start : s.end] for s in row.all_spans] == ([want] if want else []), text
+
+
+def test_trust_reaches_the_end_of_a_chain_of_labels(spark):
+    texts = [f"password: value-{i:04d}" for i in range(14)]
+    for step, name in enumerate("abcdefgh"):  # each label adds five values to those of the labels before
+        texts += [f"{name}: value-{i:04d}" for i in range(5 * step, 5 * step + 19)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert personal_data.personal_data_spans(docs).filter("size(all_spans) = 0").count() == 0

@@ -23,6 +23,7 @@ from .tables import corpus_table, kept_in_shared_folder
 
 #: Kinds of spans; the first four are found by form alone, the last by its context.
 KINDS = ("email", "ip", "card", "phone", "identifier")
+#: Rounds over which values that are not trusted yet support each other.
 ROUNDS = 3
 #: Score from which a pattern's identifiers count as found.
 CONFIDENCE = 0.6
@@ -167,24 +168,33 @@ def _trusted_values(seen: DataFrame, rounds: int, confidence: float) -> DataFram
     Patterns and values form a graph.  Two unknown values are counted for every pattern besides
     its own, so one lucky seed does not make a pattern.  Possible words are no part of the graph;
     they are trusted behind patterns most of whose values are.
+
+    After ``rounds`` rounds the trusted values are the seeds of the next pass, until a pass adds none.
+    Doubtful values start each pass at 0, or their mutual support would in the end trust them all.
     """
     labelled = seen.filter("pattern is not null").select("pattern", "value", "word", "seed").distinct()
     seen = seen.filter("not word")
     values = seen.groupBy("value").agg(F.max("seed").alias("seed"))
     edges = kept_in_shared_folder(seen.filter("pattern is not null").select("pattern", "value").distinct())
-    scores = values.select("value", F.col("seed").cast("double").alias("score"))
-    for _ in range(rounds):
-        patterns = edges.join(scores, "value").groupBy("pattern").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + 2)).alias("score")
-        )
-        best = edges.join(patterns, "pattern").groupBy("value").agg(F.max("score").alias("best"))
-        scores = kept_in_shared_folder(
-            values.join(best, "value", "left").select(
-                "value",
-                F.when(F.col("seed") | (F.col("best") >= confidence), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
+    trusted = -1
+    while True:
+        scores = values.select("value", F.col("seed").cast("double").alias("score"))
+        for _ in range(rounds):
+            patterns = edges.join(scores, "value").groupBy("pattern").agg(
+                (F.sum("score") / (F.count(F.lit(1)) + 2)).alias("score")
             )
-        )
-    known = scores.filter(F.col("score") >= confidence).select("value")
+            best = edges.join(patterns, "pattern").groupBy("value").agg(F.max("score").alias("best"))
+            scores = kept_in_shared_folder(
+                values.join(best, "value", "left").select(
+                    "value",
+                    F.when(F.col("seed") | (F.col("best") >= confidence), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
+                )
+            )
+        values = scores.select("value", (F.col("score") >= confidence).alias("seed"))
+        before, trusted = trusted, values.filter("seed").count()
+        if trusted == before:
+            break
+    known = values.filter("seed").select("value")
     sure = F.col("known").isNotNull() | (F.col("word") & F.col("seed"))
     patterns = (
         labelled.join(known.withColumn("known", F.lit(True)), "value", "left")
