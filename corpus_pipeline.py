@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm import byte_bpe, decontamination, near_duplicates, personal_data, quality_rules
-from txnwatch.llm.tables import corpus_table
+from txnwatch.llm.tables import corpus_table, kept_in_shared_folder
 from txnwatch.session import output_dir
 
 #: Share of common shingles, in percent, from which two documents count as copies.
@@ -27,9 +27,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id of every near-duplicate group."""
-    copies = near_duplicates.near_duplicate_groups(docs, COPY_PERCENT).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row of smallest id of every near-duplicate group.
+
+    Groups are made of rows, not ids: of a row delivered twice one stays, and a text of its own
+    stays even if its id stands at a copy, too.  Rows without an id come last in their group.
+    """
+    rows = kept_in_shared_folder(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), COPY_PERCENT)
+    others = groups.filter("not kept").select(F.col("doc_id").alias("_row"), "component_id")
+    members = others.unionAll(others.select("component_id", "component_id").distinct()).join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(order)["_row"].alias("first"))
+    copies = members.join(first, "component_id").filter("_row != first").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

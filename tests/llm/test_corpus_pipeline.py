@@ -11,3 +11,10 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
     far = [*words[:90], *(f"y{i}" for i in range(14))]  # 86 in common: 86 / 114 = 0.75
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, near, far])], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
+def test_copies_are_dropped_by_row_and_not_by_id(spark):
+    rows = [(5, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (5, "g h i j k l"), (None, "g h i j k l"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept) == [(1, "a b c d e f"), (5, "g h i j k l"), (7, None)]
