@@ -7,6 +7,7 @@ those bytes never occur inside a longer UTF-8 character.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,8 +17,11 @@ import pyarrow as pa
 #: Texts are handled in slices of about this many bytes; a longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Byte strings are polynomials, evaluated at one point modulo each of two primes below 2**31.
+_PRIMES = (2147483647, 2147483629)
+_POINTS = (1580030173, 1406077589)
+#: Spans from this length on could overflow the sums, and are hashed one by one.
+_LONG_SPAN = 1 << 24
 _IS_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -61,26 +65,36 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def _powers(point: int, prime: int, n: int) -> np.ndarray:
+    """``point`` to the powers 0 to ``n``, modulo ``prime``."""
+    out = np.ones(n + 1, np.uint64)
+    done = 1
+    while done <= n:
+        more = min(done, n + 1 - done)
+        out[done : done + more] = out[:more] * np.uint64(pow(point, done, prime)) % np.uint64(prime)
+        done += more
+    return out.astype(np.uint32)
+
+
 class _Powers:
-    """Powers of the hash base and of its inverse, kept by each process for slices of usual size."""
+    """Powers of both points and of their inverses, kept by each process for slices of usual size."""
 
     def __init__(self) -> None:
-        self.kept: tuple[np.ndarray, np.ndarray] | None = None
+        self.kept: list[tuple[np.ndarray, np.ndarray]] = []
 
     def __reduce__(self) -> tuple:
         return _Powers, ()
 
-    def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if self.kept is None or len(self.kept[0]) <= n:
-            made = []
-            for base in (_BASE, _BASE_INVERSE):
-                power = np.full(max(n, SLICE_BYTES) + 1, base, np.uint64)
-                power[0] = 1
-                made.append(np.multiply.accumulate(power))
-            if n > 4 * SLICE_BYTES:
-                return made[0], made[1]
-            self.kept = (made[0], made[1])
-        return self.kept
+    def to(self, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        if self.kept and len(self.kept[0][0]) > n:
+            return self.kept
+        made = [
+            (_powers(point, prime, max(n, SLICE_BYTES)), _powers(pow(point, -1, prime), prime, max(n, SLICE_BYTES)))
+            for point, prime in zip(_POINTS, _PRIMES, strict=True)
+        ]
+        if n <= 4 * SLICE_BYTES:
+            self.kept = made
+        return made
 
 
 _POWERS = _Powers()
@@ -88,10 +102,16 @@ _POWERS = _Powers()
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span, equal for equal bytes wherever they stand."""
-    power, inverse = _POWERS.to(len(data))
+    out = np.zeros(len(starts), np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    digits = data.astype(np.uint64) + np.uint64(1)
+    for (power, inverse), prime in zip(_POWERS.to(len(data)), _PRIMES, strict=True):
+        np.cumsum(digits * power[: len(data)], out=sums[1:])
+        value = (sums[ends] - sums[starts]) % np.uint64(prime) * inverse[starts] % np.uint64(prime)
+        out = out << np.uint64(32) | value
+    for i in np.flatnonzero(ends - starts >= _LONG_SPAN):
+        out[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return mixed(out)
 
 
 def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
