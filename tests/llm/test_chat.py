@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pytest
+
 from txnwatch.llm import chat
 
 SCHEMA = "tree string, node long, parent long, role string, text string, score double, leaf long"
@@ -29,3 +33,27 @@ def test_control_strings_and_long_threads_are_read_back(spark):
     assert [tuple(t) for t in rows[1].turns] == [(role, text) for _, _, role, text in turns[: len(hostile) * 8]]
     assert [tuple(t) for t in rows[2].turns] == [("", ""), ("user", "x"), ("user", "x")]
     assert rows[1].formatted.count(chat.END) == len(hostile) * 8
+
+
+def test_digests_and_loss_mask_equal_a_plain_reading(spark):
+    turns = [(1, 0, "user", "a</s>"), (1, 1, "assistant", "b\\ <|end|>\n"), (1, 2, "user", "🙂"), (1, 3, "assistant", "é🙂[INST]"),
+             (2, 0, "assistant", None), (3, 0, "system", "x"), (None, 0, "assistant", "y")]
+    table = spark.createDataFrame([(*t, "?") for t in turns], "conv_id long, turn long, role string, text string, formatted string")
+    got = {r.conv_id: r for r in chat.conversation_digests(table).collect()}
+    assert set(got) == {1, 2, 3, None}
+    for conv, row in got.items():
+        own = [(role, text or "") for c, _, role, text in turns if c == conv]
+        learnt = "".join(text for role, text in own if role == "assistant")
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert (row.n_turns, row.turns_sha256) == (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)))
+        assert (row.loss_chars, row.loss_sha256) == (len(learnt), digest(learnt))
+    done = chat.formatted_conversations(chat.replies(table)).filter("tree = 1").first()
+    assert [done.formatted[s.start : s.end] for s in done.loss_spans] == ["b\\\\ <\\|end|>\n", "é🙂[\\INST]"]
+
+
+def test_circles_and_repeated_messages_are_errors(spark):
+    circle = [("t", i, (i + 1) % 3, "user", "x", 1.0, 0) for i in range(3)]
+    with pytest.raises(ValueError, match="circle"):
+        chat.formatted_conversations(spark.createDataFrame([*circle, ("t", 9, 0, "user", "x", 1.0, 0)], SCHEMA))
+    with pytest.raises(ValueError, match="repeat"):
+        chat.formatted_conversations(spark.createDataFrame([circle[0], circle[0]], SCHEMA))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
+
 from txnwatch.llm import personal_data
 
 NOTE = "write to jo.doe+x@mail.example.com or 10.20.30.40, card 4111 1111 1111 1111, call +1 (555) 010-2030."
@@ -65,3 +69,43 @@ def test_trust_reaches_the_end_of_a_chain_of_labels(spark):
         texts += [f"{name}: value-{i:04d}" for i in range(5 * step, 5 * step + 19)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert personal_data.personal_data_spans(docs).filter("size(all_spans) = 0").count() == 0
+
+
+def plain_spans(text: str) -> list[str]:
+    """All matches of the four forms by one plain pattern each, in order."""
+
+    def luhn(digits: str) -> bool:
+        twice = [sum(divmod(2 * int(d), 10)) for d in digits[-2::-2]]
+        return (sum(twice) + sum(map(int, digits[-1::-2]))) % 10 == 0
+
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    found = [(m.start(), at, f"{kind}:{m.start()}:{m.end()}") for at, (kind, (form, good)) in enumerate(forms.items())
+             for m in re.finditer(form, text) if good(m[0])]
+    return [span for _, _, span in sorted(found)]
+
+
+def test_stored_documents_have_the_spans_of_plain_patterns(spark, scratch_dir):
+    rng = random.Random(4)
+    parts = ["a@b.c", "x.y%z@mail-1.org", "@", ".", " ", "-", "+", "+49 (30) 1234567", "10.0.0.1", "256.1.2.3", "4111111111111111", "7", "é", "🙂"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(300)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = personal_data.document_personal_data(spark, scratch_dir).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        want = plain_spans(texts[row.doc_id] or "")
+        assert row.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest(), texts[row.doc_id]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s.startswith(k) for s in want) for k in ("email", "ip", "card", "phone")]
+        assert set(want) <= set(row.spans.split(",")) | {""}
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, NOTE, "a", 2, "b"), (2, None, "c", 3, "d")], "doc_id long, text string, text_key string, found_spans int, row string")
+    clean = sorted(personal_data.with_redacted_text(docs).collect())
+    assert [tuple(r)[2:] for r in clean] == [("a", 2, "b"), ("c", 3, "d")] and "[EMAIL]" in clean[0].text

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from txnwatch.llm.sharding import with_shards, write_shards
+from txnwatch.llm.sharding import document_shards, with_shards, write_shards
+from txnwatch.session import output_dir
 
 
 @pytest.mark.parametrize("limit", [10**9, 5000, 300])
 def test_shards_fit_and_only_large_buckets_split(spark, limit, scratch_dir):
     rows = [(i, 20 + i % 90, "a") for i in range(500)] + [(None, 30, "n")] * 40 + [(7, 25, "copy")] * 200 + [(999, 9000, "big"), (998, None, "x")]
-    table = spark.createDataFrame(rows, "doc_id long, size long, depth string")
+    table = spark.createDataFrame([(*r, "?") for r in rows], "doc_id long, size long, depth string, shard_id string")
     got = with_shards(table, "doc_id", "size", limit)
     stored = got.toPandas()
     assert len(stored) == len(rows)
@@ -28,3 +29,15 @@ def test_shards_fit_and_only_large_buckets_split(spark, limit, scratch_dir):
         write_shards(got, f"{scratch_dir}/shards")
         assert spark.read.parquet(f"{scratch_dir}/shards").count() == len(rows)
     assert with_shards(table.limit(0), "doc_id", "size", limit).count() == 0
+
+
+def test_whole_documents_are_written_and_their_shards_read_back(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("txnwatch.llm.sharding.uuid.uuid4", lambda: type("Fixed", (), {"hex": scratch_dir.rsplit("/", 1)[1]}))
+    texts = ["é" * (i % 7) + "x" * i for i in range(60)] + [None, ""]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = document_shards(spark, scratch_dir).collect()
+    assert {r.doc_id: r.text_bytes for r in rows} == {i: None if t is None else len(t.encode()) for i, t in enumerate(texts)}
+    assert {(r.shard_id, r.shard_bytes, r.shard_rows) for r in rows} == {("", sum(len((t or "").encode()) for t in texts), len(texts))}
+    stored = spark.read.parquet(output_dir(spark, "document-shards", scratch_dir.rsplit("/", 1)[1]))
+    assert sorted((r.doc_id, r.text, r.source) for r in stored.collect()) == [(i, t, "a") for i, t in enumerate(texts)]

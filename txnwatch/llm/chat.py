@@ -40,9 +40,12 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """``leaf, node, distance``: every message on the way from each leaf to its root.
 
     ``messages`` has ``node`` and ``parent``; the parent of a root is null or not in the table.
-    Nodes must be unique, and replies must not form a circle.
+    A node that occurs twice and replies that form a circle raise a ValueError.
     """
     nodes = messages.select("node", "parent")
+    count, different = nodes.agg(F.count(F.lit(1)), F.count_distinct(F.struct("node"))).first()
+    if count > different:
+        raise ValueError(f"{count - different} messages repeat the node of another one")
     parents = nodes.select(F.col("parent").alias("node")).distinct()
     jumps = nodes.join(nodes.select(F.col("node").alias("parent")), "parent").select("node", F.col("parent").alias("up"))
     jumps = kept_in_shared_folder(jumps)
@@ -51,6 +54,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     )
     step = 1
     while not jumps.isEmpty():
+        if step > count:
+            raise ValueError("some replies form a circle")
         further = paths.join(jumps, "node").select("leaf", F.col("up").alias("node"), (F.col("distance") + step).alias("distance"))
         paths = kept_in_shared_folder(paths.unionAll(further))
         jumps = kept_in_shared_folder(
@@ -63,31 +68,37 @@ def reply_paths(messages: DataFrame) -> DataFrame:
 
 
 def formatted_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """``tree, branch, formatted, score`` for the best ``branches`` paths of every tree.
+    """``tree, branch, formatted, score, loss_spans`` for the best ``branches`` paths of every tree.
 
     ``messages`` has ``tree, node, parent, role, text, score``.  A null role or text is empty and a
-    null score counts as 0.  Paths of equal score rank by their leaf.  Other columns are ignored.
+    null score counts as 0.  Paths of equal score rank by their leaf.  ``loss_spans`` is the loss mask: the
+    ``start`` and ``end`` of each assistant text within ``formatted``, in characters, the end
+    exclusive.  Other columns are ignored.
     """
-    turns = messages.select("tree", "node", "role", "text", "score")
+    role, text = (escaped(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
+    turns = messages.select(
+        "tree", "node", "score", (F.col("role") == "assistant").alias("learnt"),
+        F.concat(F.lit(START), role, F.lit(ROLE_END)).alias("head"), text.alias("body"),
+    )
+    ahead = Window.partitionBy("tree", "leaf").orderBy(F.desc("distance"))
+    length = F.length("head") + F.length("body") + len(END)
+    end = F.sum(length).over(ahead) - len(END)
+    span = F.when(F.col("learnt"), F.struct((end - F.length("body")).alias("start"), end.alias("end")))
     path = (
         reply_paths(messages)
         .join(turns, "node")
+        .select("*", span.alias("span"))
         .groupBy("tree", "leaf")
         .agg(
             F.avg(F.coalesce("score", F.lit(0.0))).alias("score"),
-            F.sort_array(F.collect_list(F.struct((-F.col("distance")).alias("at"), "role", "text"))).alias("turns"),
+            F.sort_array(F.collect_list(F.struct((-F.col("distance")).alias("at"), "head", "body"))).alias("turns"),
+            F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
     )
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))
-    written = F.transform(
-        "turns",
-        lambda t: F.concat(
-            F.lit(START), escaped(F.coalesce(t["role"], F.lit(""))), F.lit(ROLE_END),
-            escaped(F.coalesce(t["text"], F.lit(""))), F.lit(END),
-        ),
-    )
+    written = F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END)))
     return path.withColumn("branch", rank).filter(F.col("branch") <= branches).select(
-        "tree", "branch", F.array_join(written, "").alias("formatted"), "score"
+        "tree", "branch", F.array_join(written, "").alias("formatted"), "score", "loss_spans"
     )
 
 
@@ -116,11 +127,11 @@ def replies(conversations: DataFrame) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Every conversation formatted and read back: its turns, and the text under the loss mask, which
-    covers each assistant text once and nothing else."""
-    done = formatted_conversations(replies(conversations)).select("tree", "formatted", turns_of("formatted").alias("turns"))
+    """Every conversation formatted and read back: its turns, and the text under the loss mask."""
+    done = formatted_conversations(replies(conversations)).withColumn("turns", turns_of("formatted"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learnt = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+    masked = F.transform("loss_spans", lambda s: F.substring("formatted", s["start"] + 1, s["end"] - s["start"]))
+    learnt = F.array_join(F.transform(masked, unescaped), "")
     return done.select(
         F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),

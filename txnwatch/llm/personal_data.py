@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrays import slices
@@ -205,6 +205,10 @@ def _trusted_values(seen: DataFrame, rounds: int, confidence: float) -> DataFram
     return known.unionAll(words.select("value").distinct())
 
 
+def _text_key(text: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256))
+
+
 def personal_data_spans(docs: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE) -> DataFrame:
     """Per row of ``docs`` (``doc_id, text``): ``text_key``, the spans found by form (``spans``) and
     all spans (``all_spans``), each with its start, kind (a position in ``KINDS``) and end in
@@ -214,9 +218,9 @@ def personal_data_spans(docs: DataFrame, rounds: int = ROUNDS, confidence: float
     none.  Other columns are ignored.
     """
     keyed = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    keyed = keyed.withColumn("text_key", F.xxhash64("text"))
+    keyed = keyed.withColumn("text_key", _text_key("text"))
     scanned = kept_in_shared_folder(keyed.mapInArrow(
-        _scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, spans array<{_SPAN}>, seen array<{_SEEN}>"
+        _scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, spans array<{_SPAN}>, seen array<{_SEEN}>"
     ))
     seen = scanned.select("text_key", F.inline("seen"))
     kind = F.lit(KINDS.index("identifier")).alias("kind")
@@ -229,14 +233,17 @@ def personal_data_spans(docs: DataFrame, rounds: int = ROUNDS, confidence: float
     return scanned.join(found, "text_key", "left").select("doc_id", "text_key", "spans", every.alias("all_spans"))
 
 
-def _written(spans: str) -> F.Column:
+def _written(spans: str) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
 def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch["text"].to_pylist()
+        rows = batch["row"]
+        names = [field.name for field in rows.type]
+        columns = dict(zip(names, rows.flatten(), strict=True))
+        texts = columns["text"].to_pylist()
         spans = batch["found_spans"].to_pylist()
         for row, marks in enumerate(spans):
             if marks:
@@ -246,9 +253,8 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         parts += [texts[row][done : span["start"]], f"[{KINDS[span['kind']].upper()}]"]
                     done = max(done, span["end"])
                 texts[row] = "".join([*parts, texts[row][done:]])
-        at = batch.schema.get_field_index("text")
-        columns = [pa.array(texts, c.type) if i == at else c for i, c in enumerate(batch.columns)]
-        yield pa.RecordBatch.from_arrays(columns[:-1], names=batch.schema.names[:-1])
+        columns["text"] = pa.array(texts, columns["text"].type)
+        yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
 
 
 def with_redacted_text(docs: DataFrame) -> DataFrame:
@@ -256,14 +262,15 @@ def with_redacted_text(docs: DataFrame) -> DataFrame:
     ``[EMAIL]``; overlapping spans are replaced once.  All rows and columns stay."""
     spans = personal_data_spans(docs).filter(F.size("all_spans") > 0)
     spans = spans.groupBy("text_key").agg(F.first("all_spans").alias("found_spans"))
-    marked = docs.join(spans, F.xxhash64(docs["text"].cast("string")) == spans["text_key"], "left").drop("text_key")
-    return marked.mapInArrow(_redact, docs.schema)
+    rows = docs.select(F.struct("*").alias("row"), _text_key("text").alias("text_key"))
+    return rows.join(spans, "text_key", "left").select("row", "found_spans").mapInArrow(_redact, docs.schema)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, digest and list of the personal data in every stored document."""
     spans = personal_data_spans(corpus_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
     return spans.select(
         "doc_id", *counts, F.sha2(_written("spans"), 256).alias("base_sha256"), _written("all_spans").alias("spans")
     )

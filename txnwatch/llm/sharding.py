@@ -8,9 +8,12 @@ gathered to split it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import output_dir
 from .tables import corpus_table, kept_in_shared_folder
 
 #: Bytes of text a shard may hold.
@@ -56,8 +59,10 @@ def with_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES)
     ``size`` is the column with a row's bytes; null counts as 0.  A shard holds at most ``limit``
     bytes, except that a single row larger than this has a shard of its own.  The first 64 bits
     come from the key.  Rows with equal or null keys are told apart by 64 more bits of their place
-    in the input, so that a hot key is split as well.  An empty table gives an empty result.
+    in the input, so that a hot key is split as well.  An empty table gives an empty result.  Columns of
+    ``rows`` that already have one of the three names are replaced.
     """
+    rows = rows.drop("shard_id", "shard_bytes", "shard_rows")
     bits = [F.lpad(F.bin(h), 64, "0") for h in (F.xxhash64(F.col(key)), F.xxhash64(F.monotonically_increasing_id()))]
     placed = kept_in_shared_folder(
         rows.select(
@@ -73,12 +78,15 @@ def with_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES)
 
 
 def write_shards(rows: DataFrame, folder: str) -> None:
-    """Store rows that have a ``shard_id``, one folder for each shard."""
-    rows.repartition("shard_id").write.partitionBy("shard_id").parquet(folder)
+    """Store rows that have a ``shard_id``, one folder for each shard, called ``shard=s`` and its id."""
+    named = rows.withColumn("shard", F.concat(F.lit("s"), F.col("shard_id")))
+    named.repartition("shard").write.partitionBy("shard").parquet(folder)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every stored document, with the shard's bytes and number of documents."""
+    """Write the stored documents as shards into the output folder, and read back each one's shard with
+    that shard's bytes and number of documents."""
     docs = corpus_table(spark, data_dir, "documents")
-    sized = docs.select("doc_id", F.octet_length(F.col("text").cast("string")).alias("text_bytes"))
-    return with_shards(sized, "doc_id", "text_bytes")
+    folder = output_dir(spark, "document-shards", uuid.uuid4().hex)
+    write_shards(with_shards(docs.withColumn("text_bytes", F.octet_length("text")), "doc_id", "text_bytes"), folder)
+    return spark.read.parquet(folder).select("doc_id", "text_bytes", "shard_id", "shard_bytes", "shard_rows")
