@@ -32,14 +32,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Groups are made of rows, not ids: of a row delivered twice one stays, and a text of its own
     stays even if its id stands at a copy, too.  Rows without an id come last in their group.
     """
-    rows = kept_in_shared_folder(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), COPY_PERCENT)
-    others = groups.filter("not kept").select(F.col("doc_id").alias("_row"), "component_id")
-    members = others.unionAll(others.select("component_id", "component_id").distinct()).join(rows.select("_row", "doc_id"), "_row")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = members.groupBy("component_id").agg(F.min(order)["_row"].alias("first"))
-    copies = members.join(first, "component_id").filter("_row != first").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    rows = kept_in_shared_folder(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    groups = near_duplicates.near_duplicate_groups(
+        rows.select(F.col("row").alias("doc_id"), F.col("document")["text"].alias("text")), COPY_PERCENT
+    )
+    others = groups.filter("not kept").select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", F.col("document")["doc_id"].alias("doc_id"))
+    members = others.unionAll(others.select("component_id", "component_id").distinct()).join(ids, "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = members.groupBy("component_id").agg(F.min(order)["row"].alias("first"))
+    copies = members.join(first, "component_id").filter("row != first").select("row")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
