@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Whole numbers per unit of an embedding's entries.
 STEPS = 256
+#: Tasks that combine the results of all others.
+_COMBINERS = 16
 
 
 def finite(vector: str) -> Column:
@@ -34,20 +36,28 @@ def matrix(vectors: pa.Array) -> np.ndarray:
 def combined(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], kind: str, how: str = "sum") -> np.ndarray:
     """The ``sum`` or ``max`` of ``part`` over all batches of ``rows``, as a flat array.
 
-    ``part`` turns a batch into numbers of the type ``kind``, as many for every batch.  Each task
-    combines its own, and Spark those of all tasks, so the driver gets one set of numbers.  Without
-    rows the array is empty.
+    ``part`` turns a batch into numbers of the type ``kind``, as many for every batch.  A task sends one
+    row with its own result, and a few tasks combine these, so the driver gets ``_COMBINERS`` rows
+    at most.  Without rows the array is empty.
     """
     both = {"sum": np.add, "max": np.maximum}[how]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                more = part(batch).ravel()
-                total = more if total is None else both(total, more)
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "value"])
-
-    parts = rows.mapInArrow(run, f"at long, value {kind}").groupBy("at").agg(F.expr(f"{how}(value)").alias("value"))
-    return np.array([value for _, value in sorted(map(tuple, parts.collect()))])
+    def one_row(numbers: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = None
+            for batch in batches:
+                if batch.num_rows:
+                    more = numbers(batch).ravel()
+                    found = more if found is None else both(found, more)
+            if found is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([found.tolist()])], names=["numbers"])
+
+        return run
+
+    def of_tasks(batch: pa.RecordBatch) -> np.ndarray:
+        return both.reduce(batch["numbers"].flatten().to_numpy().reshape(batch.num_rows, -1))
+
+    schema = f"numbers array<{kind}>"
+    parts = rows.mapInArrow(one_row(part), schema).repartition(_COMBINERS).mapInArrow(one_row(of_tasks), schema)
+    found = [np.array(row.numbers) for row in parts.collect()]
+    return both.reduce(found) if found else np.empty(0, np.int64)
