@@ -47,3 +47,8 @@ def test_rolling_filters_reach_the_scan(spark, sf0001):
     plan = physical_plan(rules.velocity_spikes(read_transfers(spark, f"{sf0001}/transfers.parquet")))
     assert "PushedFilters: [IsNotNull(timestamp)" in plan
     assert "amount_received" not in plan
+
+
+def test_features_copy_no_row_for_distinct_counts(spark, sf0001):
+    staged = stage_transfers(read_transfers(spark, f"{sf0001}/transfers.parquet"))
+    assert "Expand" not in physical_plan(features.sender_features(staged))

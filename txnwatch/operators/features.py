@@ -46,8 +46,9 @@ def _side(stg: DataFrame, account: str, partner: str, suffix: str, partner_name:
         F.max("amount").alias(f"max_single_txn_{suffix}"),
         F.min("amount").alias(f"min_single_txn_{suffix}"),
         F.countDistinct(partner).alias(f"{partner_name}_{suffix}"),
-        F.countDistinct("currency").alias(f"unique_currencies_{suffix}"),
-        F.countDistinct("payment_method").alias(f"unique_payment_methods_{suffix}"),
+        # Few values each: as sets they take no copy of every row, which a second distinct count would.
+        F.size(F.collect_set("currency")).alias(f"unique_currencies_{suffix}"),
+        F.size(F.collect_set("payment_method")).alias(f"unique_payment_methods_{suffix}"),
         F.min("txn_timestamp").alias(f"first_txn_{suffix}_at"),
         F.max("txn_timestamp").alias(f"last_txn_{suffix}_at"),
         F.count_if(label).alias(f"laundering_txn_count_{suffix}"),
@@ -102,7 +103,12 @@ def account_features(stg: DataFrame) -> DataFrame:
     """The 35-column feature table: both sides zero-filled, ratios and the involvement target."""
     sent = sender_features(stg).drop("laundering_rate_sent")
     recv = receiver_features(stg).drop("laundering_rate_received")
-    j = sent.join(recv, "account_id", "full_outer")
+    return sent.join(recv, "account_id", "full_outer").select("account_id", *filled_sides())
+
+
+def filled_sides() -> list[F.Column]:
+    """The feature columns behind ``account_id``, from the aggregates of both sides in one row; a missing
+    side counts as zeros."""
 
     def z(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(0))
@@ -128,4 +134,4 @@ def account_features(stg: DataFrame) -> DataFrame:
     out["is_laundering_involved"] = (
         ((z("laundering_txn_count_sent") > 0) | (z("laundering_txn_count_received") > 0)).cast("int")
     )
-    return j.select(F.col("account_id"), *[out[c].alias(c) for c in FEATURE_COLUMNS[1:]])
+    return [out[c].alias(c) for c in FEATURE_COLUMNS[1:]]

@@ -63,11 +63,17 @@ def _located(tx: DataFrame, *, receiver: bool = True) -> DataFrame:
 
 
 def _fan_out_windows(tx, window_days, min_destinations, min_total_amount):
-    rows = _located(tx)
-    stats = rolling_partner_window(
-        rows.select(F.col("src").alias("account_id"), F.col("account_to").alias("partner"), "t_us", "amount"),
-        "account_id", "partner", "t_us", "amount", days(window_days),
-    )
+    return fan_out_windows(fan_out_rows(tx), window_days, min_destinations, min_total_amount)
+
+
+def fan_out_rows(tx: DataFrame) -> DataFrame:
+    """What the fan-out rule sees of each transfer: ``account_id, partner, t_us, amount``."""
+    return _located(tx).select(F.col("src").alias("account_id"), F.col("account_to").alias("partner"), "t_us", "amount")
+
+
+def fan_out_windows(rows: DataFrame, window_days: float, min_destinations: int, min_total_amount: float) -> DataFrame:
+    """The times of ``fan_out_rows`` whose trailing window reaches both thresholds, with its figures."""
+    stats = rolling_partner_window(rows, "account_id", "partner", "t_us", "amount", days(window_days))
     return stats.filter(
         (F.col("partners") >= F.lit(min_destinations))
         & (F.col("window_amount") >= F.lit(min_total_amount).cast(AMOUNT))
@@ -96,16 +102,21 @@ def fan_out_first(
         F.min(F.struct("t_us", "partners", "window_amount")).alias("m")
     )
     numbered = with_position(first, [F.col("account_id").asc()], name="pos", start=0)
-    return numbered.select(
-        F.concat(F.lit("fan_out_"), F.format_string("%06d", F.col("pos"))).alias("alert_id"),
+    alert_id = F.concat(F.lit("fan_out_"), F.format_string("%06d", F.col("pos"))).alias("alert_id")
+    return numbered.select(alert_id, *fan_out_alert("m", window_days, min_destinations))
+
+
+def fan_out_alert(window: str, window_days: float, min_destinations: int) -> list[F.Column]:
+    """The columns of a fan-out alert behind its id, from the struct ``window`` of its first window."""
+    return [
         F.lit("fan_out").alias("rule_name"),
         F.col("account_id"),
-        from_micros(F.col("m.t_us") - F.lit(days(window_days))).alias("window_start"),
-        from_micros(F.col("m.t_us")).alias("window_end"),
-        F.col("m.partners").cast("long").alias("destination_count"),
-        F.col("m.window_amount").cast("double").alias("total_amount"),
-        round_half_even(F.col("m.partners") / F.lit(float(min_destinations))).alias("severity"),
-    )
+        from_micros(F.col(f"{window}.t_us") - F.lit(days(window_days))).alias("window_start"),
+        from_micros(F.col(f"{window}.t_us")).alias("window_end"),
+        F.col(f"{window}.partners").cast("long").alias("destination_count"),
+        F.col(f"{window}.window_amount").cast("double").alias("total_amount"),
+        round_half_even(F.col(f"{window}.partners") / F.lit(float(min_destinations))).alias("severity"),
+    ]
 
 
 def fan_out_peak(

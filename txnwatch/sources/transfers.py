@@ -153,12 +153,13 @@ def parse_transfer_lines(lines: DataFrame, line_col: str = "line", number_col: s
 
 def ingest_transfer_lines(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Parse a delivery and store good rows at ``target`` and bad lines at ``quarantine`` as
-    Parquet.  An existing target is left untouched; returns the stored good rows."""
+    Parquet.  A complete target is left untouched, and one that broke off is written anew; returns the
+    stored good rows."""
     spark = lines.sparkSession
     if not is_stored(spark, target):
         good, bad = parse_transfer_lines(lines)
         bad.write.mode("overwrite").parquet(quarantine)
-        good.write.mode("errorifexists").option("compression", "snappy").parquet(target)
+        good.write.mode("overwrite").option("compression", "snappy").parquet(target)
     return spark.read.parquet(target)
 
 
