@@ -119,3 +119,15 @@ def test_stream_aggregates_match_batch(spark, sf0001, scratch_dir):
     assert multiset(streams.current_fan_in_screen(spark, f"{scratch_dir}/fi")) == multiset(screens.screen_fan_in(batch))
     daily = profiling.daily_counts(batch).select("day", F.col("is_laundering").cast("tinyint"), "txn_count")
     assert multiset(streams.current_daily_counts(spark, f"{scratch_dir}/dc")) == multiset(daily)
+
+
+def test_ingest_recovers_from_a_write_that_broke_off(spark, scratch_dir):
+    lines = ["2024/03/21 10:00,015,A1,7,B2,1.5,Euro,1.5,Euro,Wire,0", "broken"]
+    delivery = spark.createDataFrame(list(enumerate(lines)), streams.LINES_SCHEMA)
+    target = os.path.join(scratch_dir, "ingested")
+    delivery.withColumn("half", F.lit("written")).write.parquet(target)
+    os.remove(os.path.join(target, "_SUCCESS"))
+    for _ in range(2):
+        rows = tsrc.ingest_transfer_lines(delivery, target, os.path.join(scratch_dir, "quarantine")).collect()
+        assert [(r.line_no, r.from_bank, r.account_to) for r in rows] == [(0, 15, "B2")]
+    assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).first().line == "broken"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import (
-    drift, evaluation, explain, features, marts, modeling, networks, profiling, quality, retrieval, rules, screens, text_search,
+    activity, cell_index, drift, evaluation, explain, features, history, marts, modeling, networks, profiling, quality, retrieval, rules, screens, text_search,
     third_party_cycles,
 )
 from ..functions.positions import with_position
@@ -151,6 +151,26 @@ def account_features(spark, data_dir):
     return features.account_features(staged_transfers(spark, data_dir))
 
 
+def features_as_of(spark, data_dir):
+    """Each account's model inputs before each of its active days, to train without knowing the future."""
+    return history.features_as_of(staged_transfers(spark, data_dir))
+
+
+def merged_daily_features(spark, data_dir, first=_dt.date(2024, 3, 16), last=_dt.date(2024, 3, 22)):
+    """Account activity from ``first`` to ``last``, merged from stored daily summaries.
+
+    The history is summarised once, until its files change.  The delivery is summarised from its own rows
+    into a folder of its own, which a second load replaces.
+    """
+    path = store(spark, data_dir, "daily_activity", transfers_version(spark, data_dir))
+    good, _ = tsrc.parse_transfer_lines(table(spark, data_dir, "transfer_lines"))
+    for part, rows in (("transfers", transfers(spark, data_dir)), ("delivery", good)):
+        if part == "delivery" or not tsrc.is_stored(spark, f"{path}/part={part}"):
+            daily = activity.daily_activity(stage_transfers(rows)).repartitionByRange("day", "account_id")
+            daily.write.mode("overwrite").parquet(f"{path}/part={part}")
+    return activity.activity_between(spark.read.parquet(path), first, last)
+
+
 def mart_fan_out(spark, data_dir):
     return marts.mart_fan_out(account_features(spark, data_dir))
 
@@ -727,6 +747,23 @@ def answer_guidance_queries(spark, data_dir):
     return retrieval.retrieve(table(spark, data_dir, "chunk_vectors"), table(spark, data_dir, "guidance_queries"), 5)
 
 
+def _chunk_cells(spark, data_dir):
+    """The stored chunks as an index of cells, built anew from the current chunks."""
+    path = store(spark, data_dir, "chunk_cells")
+    cell_index.build_cell_index(table(spark, data_dir, "chunk_vectors"), path)
+    return path
+
+
+def nearest_chunks_indexed(spark, data_dir, n_results=5):
+    """The nearest stored chunks to each analyst question, looked up in the nearest cells of the index."""
+    return cell_index.search_cells(_chunk_cells(spark, data_dir), table(spark, data_dir, "guidance_queries"), n_results)
+
+
+def chunk_search_quality(spark, data_dir):
+    """How many of the true nearest chunks the cell index finds, and how much of it a question reads."""
+    return cell_index.search_quality(_chunk_cells(spark, data_dir), table(spark, data_dir, "guidance_queries"))
+
+
 def retrieve_guidance(spark, data_dir, n_results=5):
     hits = retrieval.retrieve(
         table(spark, data_dir, "chunk_vectors"), table(spark, data_dir, "guidance_queries"), n_results
