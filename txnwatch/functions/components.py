@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+from ..session import stored_once
 
 
 def _hung(edges: DataFrame) -> DataFrame:
@@ -32,14 +27,14 @@ def _edges(pairs: DataFrame, a: str, b: str) -> DataFrame:
 def connected_components(pairs: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component`` for every node in a pair of different nodes; ``component`` is the
     smallest node reachable.  Pairs with a null end are left out; repeated pairs do no harm."""
-    edges = _stored(_edges(pairs, a, b))
+    edges = stored_once(_edges(pairs, a, b))
     seen = None
     while True:
         both = edges.unionAll(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _hung(both).filter("other > node").select(F.col("other").alias("a"), F.col("top").alias("b"))
         small = _hung(_edges(large, "a", "b"))
         stars = small.select(F.col("other").alias("a"), F.col("top").alias("b")).unionAll(small.select("node", "top"))
-        edges = _stored(_edges(stars, "a", "b"))
+        edges = stored_once(_edges(stars, "a", "b"))
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
         if state == seen:
             return edges.select("node", F.col("other").alias("component"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import account_key, from_micros, to_micros
 from ..functions.sweeps import days
+from ..session import stored_once
 
 
 def _triangles(legs: DataFrame) -> DataFrame:
@@ -16,16 +17,16 @@ def _triangles(legs: DataFrame) -> DataFrame:
     the same account are matched.  So a clearing account with millions of partners heads few pairs,
     and no account heads more than the square root of twice the number of pairs.
     """
-    paid = legs.select("src", "dst").distinct().checkpoint()
+    paid = stored_once(legs.select("src", "dst").distinct())
     pairs = paid.select(F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y")).distinct()
     partners = pairs.select(F.explode(F.array("x", "y")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
     sized = pairs.join(partners.select(F.col("node").alias("x"), F.col("n").alias("nx")), "x").join(
         partners.select(F.col("node").alias("y"), F.col("n").alias("ny")), "y"
     )
     x_heads = (F.col("nx") < F.col("ny")) | ((F.col("nx") == F.col("ny")) & (F.col("x") < F.col("y")))
-    listed = sized.select(
+    listed = stored_once(sized.select(
         F.when(x_heads, F.col("x")).otherwise(F.col("y")).alias("head"), F.when(x_heads, F.col("y")).otherwise(F.col("x")).alias("other")
-    ).checkpoint()
+    ))
     corners = listed.withColumnRenamed("other", "p").join(listed.withColumnRenamed("other", "q"), "head").filter("p != q")
     # p pays q, so the ring is head, p, q; the other direction comes from the mirrored corner.
     rings = corners.join(paid, (F.col("p") == F.col("src")) & (F.col("q") == F.col("dst"))).select("head", "p", "q")
@@ -53,7 +54,7 @@ def cycle_via_third_account(tx: DataFrame, window_days: int = 3, min_amount: flo
         .filter((F.col("src") != F.col("dst")) & F.col("t").isNotNull() & (F.col("amount") >= min_amount))
         .groupBy("src", "dst", "t").agg(F.max("amount").alias("amount"))
     )
-    rings = _triangles(legs).checkpoint()
+    rings = stored_once(_triangles(legs))
     ring = ["a", "b", "c"]
     events = None
     for leg, (src, dst) in enumerate((("a", "b"), ("b", "c"), ("c", "a")), start=1):

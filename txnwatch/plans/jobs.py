@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,7 +23,7 @@ from ..operators import (
 from ..functions.positions import with_position
 from ..operators.staging import stage_transfers
 from ..schema import RULE_NAMES, TRANSFER_COLUMNS, TRANSFER_SCHEMA
-from ..session import configure, dataset_tag, output_dir
+from ..session import configure, dataset_tag, output_dir, stored_once
 from ..sources import corpus, transfers as tsrc
 
 #: Version of stored model artefacts; bump when training changes so old models are not reused.
@@ -189,7 +190,7 @@ def mart_velocity(spark, data_dir):
 
 def fct_alerts(spark, data_dir, generated_at=None):
     stg = staged_transfers(spark, data_dir)
-    return marts.fct_alerts(stg, features.account_features(stg), generated_at)
+    return marts.fct_alerts(stg, stored_once(features.account_features(stg)), generated_at)
 
 
 def dim_accounts(spark, data_dir):
@@ -296,7 +297,7 @@ def alerted_account_dossier(spark, data_dir):
     """One investigation row per alerted account: rules hit, strongest severity and key
     account facts from the dimension, most-flagged accounts first."""
     stg = staged_transfers(spark, data_dir)
-    feat = features.account_features(stg)
+    feat = stored_once(features.account_features(stg))
     fct = marts.fct_alerts(stg, feat)
     dim = marts.dim_accounts(feat)
     g = fct.groupBy("account_id").agg(
@@ -340,7 +341,7 @@ def check_not_null(spark, data_dir):
 
 def check_unique(spark, data_dir):
     stg = staged_transfers(spark, data_dir)
-    feat = features.account_features(stg)
+    feat = stored_once(features.account_features(stg))
     fct = marts.fct_alerts(stg, feat)
     return quality.check_unique(feat, "account_id", "account_features").unionByName(
         quality.check_unique(fct, "alert_key", "fct_alerts")
@@ -461,9 +462,9 @@ def rule_version_comparison(spark, data_dir):
     """Per account, which of the thirteen rule versions flag it and how many do."""
     tx = transfers(spark, data_dir)
     stg = stage_transfers(tx)
-    feat = features.account_features(stg)
+    feat = stored_once(features.account_features(stg))
     # The first and the peak window are two summaries of the same hits.
-    fan_out = rules.fan_out_accounts(tx).checkpoint()
+    fan_out = stored_once(rules.fan_out_accounts(tx))
     flagged = {
         "fan_out_first": fan_out, "fan_out_peak": fan_out,
         "screen_fan_out": screens.screen_fan_out(tx), "mart_fan_out": marts.mart_fan_out(feat),
@@ -497,14 +498,15 @@ def monitor_input_drift(
     baseline=(_dt.date(2024, 3, 4), _dt.date(2024, 3, 10)), current=(_dt.date(2024, 3, 11), _dt.date(2024, 3, 17)),
 ):
     """How far the model inputs moved between two periods, each given by its first and last day."""
-    tx = transfers(spark, data_dir)
+    return drift.input_drift(_period_matrix(spark, data_dir, *baseline), _period_matrix(spark, data_dir, *current))
 
-    def matrix(first, last):
-        start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (first, last + _dt.timedelta(days=1)))
-        within = tx.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-        return modeling.feature_matrix(features.account_features(stage_transfers(within)))
 
-    return drift.input_drift(matrix(*baseline), matrix(*current))
+def _period_matrix(spark, data_dir, first, last):
+    """The feature matrix of the transfers from the day ``first`` to the day ``last``."""
+    tx = transfers(spark, data_dir)
+    start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (first, last + _dt.timedelta(days=1)))
+    within = tx.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+    return modeling.feature_matrix(features.account_features(stage_transfers(within)))
 
 
 def impute_features(spark, data_dir):
@@ -561,8 +563,6 @@ def scorer_path(spark, data_dir):
 
 def trained_scorer(spark, data_dir, retrain=False):
     """The scorer saved for the present transfers; trained first if there is none, or if ``retrain``."""
-    from pyspark.ml import PipelineModel
-
     path = scorer_path(spark, data_dir)
     if retrain or not tsrc.is_stored(spark, path + "/metadata"):
         train, _ = _model_parts(spark, data_dir)
@@ -606,6 +606,34 @@ def scorer_quality_report(spark, data_dir):
     return evaluation.score_quality(trained, "trained").join(evaluation.score_quality(calibrated, "calibrated"), "metric")
 
 
+def score_later_period(
+    spark, data_dir,
+    training=(_dt.date(2024, 3, 4), _dt.date(2024, 3, 17)), test=(_dt.date(2024, 3, 18), _dt.date(2024, 3, 21)),
+):
+    """Train the scorer on one period and queue the accounts of a later one, which it never saw.
+
+    The model is saved under the transfers it was trained on.  The scores are stored, with a report of
+    their average precision, ROC area and precision at k beside them.
+    """
+    matrices = {}
+    for name, period in (("training", training), ("test", test)):
+        path = model_store(spark, data_dir, f"{name}_{period[0]}_{period[1]}")
+        if not tsrc.is_stored(spark, path):
+            modeling.impute_features(_period_matrix(spark, data_dir, *period)).write.mode("overwrite").parquet(path)
+        matrices[name] = spark.read.parquet(path)
+    model_path = model_store(spark, data_dir, f"scorer_{training[0]}_{training[1]}")
+    if not tsrc.is_stored(spark, model_path + "/metadata"):
+        modeling.train_scorer(matrices["training"], model_path)
+    scored = modeling.score_accounts(PipelineModel.load(model_path), matrices["test"])
+    seen = matrices["training"].select("account_id", F.lit(True).alias("seen"))
+    path = store(spark, data_dir, "results", "later_period")
+    scored.join(seen, "account_id", "left").select(
+        "account_id", "y_true", "y_proba", "y_pred", F.coalesce("seen", F.lit(False)).alias("seen_in_training"), "queue_rank"
+    ).write.mode("overwrite").parquet(path)
+    evaluation.score_quality(spark.read.parquet(path), "value").write.mode("overwrite").parquet(f"{path}_quality")
+    return spark.read.parquet(path)
+
+
 def save_precision_lift(spark, data_dir, scores, ks=evaluation.RULE_KS):
     """Store the lift of ``scores`` over the rolling fan-out rule as CSV with a header; return its folder."""
     tx = transfers(spark, data_dir)
@@ -690,7 +718,7 @@ def shap_importance(spark, data_dir):
 
 
 def shap_distribution(spark, data_dir):
-    return explain.shap_distribution(shap_values(spark, data_dir))
+    return explain.shap_distribution(stored_once(shap_values(spark, data_dir)))
 
 
 def explain_top_account(spark, data_dir):

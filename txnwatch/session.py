@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes: zoneless times read as UTC, adaptive execution on.
 SESSION_DEFAULTS = {
@@ -50,6 +50,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """The rows written once to the checkpoint folder and read from there by everything that follows, so
+    they are neither derived again nor lost with an executor."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for stored tables: ``spark.txnwatch.outputDir``, else under the checkpoint folder."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
