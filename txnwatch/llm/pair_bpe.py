@@ -15,7 +15,6 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from itertools import chain, islice, pairwise
 from operator import itemgetter
@@ -32,7 +31,7 @@ from .tables import corpus_table
 #: The file of merges within a folder of tokenizers.
 MERGES_FILE = "byte_bpe_50k.json"
 #: Pieces of one block, and merged pieces that a task remembers for its next blocks.
-BLOCK_PIECES = 1 << 19
+BLOCK_PIECES = 1 << 18
 KEPT_PIECES = 1 << 18
 #: Longer pieces are merged, but not remembered.
 KEPT_CHARS = 64
@@ -88,8 +87,8 @@ def _apart(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     return at[within % 2 == 0]
 
 
-def merged_pieces(pieces: list[str], tokenizer: dict) -> list[tuple[int, ...]]:
-    """The token ids of every piece."""
+def merged_pieces(pieces: list[str], tokenizer: dict) -> list[bytes]:
+    """The token ids of every piece, as 32-bit numbers."""
     pairs, ranks, merges = tokenizer["pairs"], tokenizer["ranks"], tokenizer["merges"]
     data = [piece.encode() for piece in pieces]
     lengths = np.array([len(d) for d in data], np.int64)
@@ -135,9 +134,9 @@ def merged_pieces(pieces: list[str], tokenizer: dict) -> list[tuple[int, ...]]:
             np.concatenate([tokens[following], tokens[at[other]]]),
         )
     left = np.flatnonzero(tokens >= 0)
-    bounds = np.searchsorted(left, [0, *ends]).tolist()
-    ids = tokens[left].tolist()
-    return [tuple(ids[a:b]) for a, b in pairwise(bounds)]
+    bounds = (4 * np.searchsorted(left, [0, *ends])).tolist()
+    ids = tokens[left].astype(np.int32).tobytes()
+    return [ids[a:b] for a, b in pairwise(bounds)]
 
 
 class _Encoder:
@@ -145,7 +144,7 @@ class _Encoder:
 
     def __init__(self, tokenizer: dict) -> None:
         self.tokenizer = tokenizer
-        self.added = {token: (number,) for token, number in tokenizer["added"].items()}
+        self.added = {token: np.int32(number).tobytes() for token, number in tokenizer["added"].items()}
         self.known = dict(self.added)
         added = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
         self.piece = regex.compile(_PIECE)
@@ -171,20 +170,20 @@ class _Encoder:
                     held, size = [], 0
         yield held
 
-    def encode(self, texts: list[str | None]) -> list[array]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of every text."""
-        out = [array("i") for _ in texts]
+        out = [bytearray() for _ in texts]
         for block in self._blocks(texts):
             new = list(set().union(*(pieces for _, pieces in block)).difference(self.known))
             self.known.update(zip(new, merged_pieces(new, self.tokenizer), strict=True))
             for row, pieces in block:
-                out[row].extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
+                out[row] += b"".join(map(self.known.__getitem__, pieces))
             if len(self.known) > KEPT_PIECES:
                 self.known = dict(self.added)
             for piece in new:
                 if len(piece) > KEPT_CHARS:
                     self.known.pop(piece, None)
-        return out
+        return [np.frombuffer(ids, np.int32) for ids in out]
 
 
 def _sent(spark: SparkSession, tokenizer: dict) -> Broadcast:
@@ -205,7 +204,7 @@ def with_token_ids(docs: DataFrame, tokenizer: dict) -> DataFrame:
         for batch in batches:
             ids = encoder.encode(batch["text"].cast(pa.string()).to_pylist())
             bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            flat = np.frombuffer(b"".join(ids), np.int32)
+            flat = np.concatenate([np.empty(0, np.int32), *ids])
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "token_ids"])
 
