@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import (
-    activity, cell_index, drift, evaluation, explain, features, history, marts, modeling, networks, profiling, quality, retrieval, rules, screens, text_search,
-    third_party_cycles,
+    activity, blocks, cell_index, currencies, drift, evaluation, explain, features, history, marts, modeling, networks, profiling, proximity, quality,
+    retrieval, rules, screens, text_search, third_party_cycles, thresholds,
 )
 from ..functions.positions import with_position
 from ..operators.staging import stage_transfers
@@ -352,6 +352,13 @@ def check_accepted_values(spark, data_dir):
     return quality.check_accepted_values(staged_transfers(spark, data_dir))
 
 
+def repaired_currencies(spark, data_dir):
+    """Store the transfers with misspelt currencies repaired, and report every misspelling."""
+    tx = transfers(spark, data_dir)
+    currencies.with_repaired_currencies(tx).write.mode("overwrite").parquet(store(spark, data_dir, "repaired_transfers"))
+    return currencies.misspelt_currencies(tx)
+
+
 def check_relationship(spark, data_dir):
     stg = staged_transfers(spark, data_dir)
     feat = features.account_features(stg)
@@ -419,6 +426,16 @@ def laundering_networks(spark, data_dir):
     return networks.laundering_networks(transfers(spark, data_dir))
 
 
+def dense_payment_blocks(spark, data_dir):
+    """Groups of senders that largely pay the same group of receivers."""
+    return blocks.dense_payment_blocks(transfers(spark, data_dir))
+
+
+def risk_by_proximity(spark, data_dir):
+    """Every account's closeness to known laundering accounts in the payment network."""
+    return proximity.risk_by_proximity(staged_transfers(spark, data_dir))
+
+
 # --- evaluation of rules -------------------------------------------------------------------
 
 
@@ -445,6 +462,11 @@ def rule_evaluation_report(spark, data_dir):
     return evaluation.rule_evaluation(screens.screen_all(tx), evaluation.laundering_sources(tx))
 
 
+def rule_threshold_frontier(spark, data_dir):
+    """The fan-out thresholds that no others beat in both precision and recall."""
+    return thresholds.rule_threshold_frontier(transfers(spark, data_dir))
+
+
 def multi_rule_accounts(spark, data_dir):
     tx = transfers(spark, data_dir)
     return evaluation.multi_rule_accounts(screens.screen_all(tx), evaluation.laundering_sources(tx))
