@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import (
-    activity, blocks, cell_index, currencies, drift, evaluation, explain, features, history, marts, modeling, networks, profiling, proximity, quality,
+    account_states, activity, blocks, cell_index, currencies, drift, evaluation, explain, features, history, marts, modeling, networks, profiling, proximity, quality,
     retrieval, rules, screens, text_search, third_party_cycles, thresholds,
 )
 from ..functions.positions import with_position
@@ -311,6 +311,18 @@ def alerted_account_dossier(spark, data_dir):
     ).orderBy(F.col("rule_count").desc(), F.col("max_severity").desc(), "account_id")
 
 
+def account_history(spark, data_dir):
+    """Every past state of each account's flags and alerts with its period, stored in place of the last load."""
+    path = store(spark, data_dir, "account_history")
+    account_states.account_history(staged_transfers(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def monitor_precision_drift(spark, data_dir):
+    """New alerts of each mart rule per day, and the share that hit a known launderer."""
+    return account_states.monitor_precision_drift(transfers(spark, data_dir))
+
+
 # --- data quality --------------------------------------------------------------------------
 
 
