@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, islice, pairwise
 from operator import itemgetter
 
@@ -36,6 +36,11 @@ KEPT_PIECES = 1 << 18
 #: Longer pieces are merged, but not remembered.
 KEPT_CHARS = 64
 
+#: Texts from this number of characters are cut into pieces step by step.
+LONG_TEXT = 1 << 18
+#: Lists of fewer places are merged one by one.
+SHORT_LIST = 48
+
 _PIECE = (
     r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\p{White_Space}\p{L}\p{N}]++"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -52,7 +57,7 @@ def _byte_letters() -> dict[str, int]:
 
 def read_merges(path: str) -> dict:
     """The tokenizer as plain values: ``pairs`` of two token ids in one number, in order; the ``ranks`` of
-    their merges; the ids that each merge takes and makes, by rank (``merges``); the ``single`` ids of
+    their merges, also by pair (``rank_of``); the ids that each merge takes and makes, by rank (``merges``); the ``single`` ids of
     the 256 bytes; the ``spelled`` bytes of every id; and the ids of ``added`` tokens.
 
     A pair must rank behind the merges that make its two tokens, as it does in every trained file;
@@ -73,6 +78,7 @@ def read_merges(path: str) -> dict:
     single = {byte: ids[letter] for letter, byte in letters.items()}
     return {
         "pairs": np.sort(pairs), "ranks": np.argsort(pairs), "merges": merges, "added": added,
+        "rank_of": {pair: rank for rank, pair in enumerate(pairs.tolist())},
         "single": np.array([single[b] for b in range(256)]),
         "spelled": spelled | {number: token.encode() for token, number in added.items()},
     }
@@ -101,23 +107,54 @@ def merged_pieces(pieces: list[str], tokenizer: dict) -> list[bytes]:
     places: dict[int, list[int]] = {}
     active: list[int] = []
 
-    def list_pairs(at: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-        wanted = left << 32 | right
+    def list_pairs(at: np.ndarray) -> None:
+        """Add the pairs that start at these places to the lists of their ranks."""
+        wanted = tokens[at] << 32 | tokens[after[at]]
         found = np.searchsorted(pairs, wanted)
         found[found == len(pairs)] = 0
         known = np.flatnonzero(pairs[found] == wanted)
-        for rank, place in zip(ranks[found[known]].tolist(), at[known].tolist(), strict=True):
-            if rank in places:
-                places[rank].append(place)
+        if not len(known):
+            return
+        rank = ranks[found[known]]
+        order = np.argsort(rank, kind="stable")
+        rank, at = rank[order], at[known[order]].tolist()
+        starts = np.flatnonzero(np.diff(rank, prepend=-1))
+        for r, a, b in zip(rank[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)], strict=True):
+            if r in places:
+                places[r] += at[a:b]
             else:
-                places[rank] = [place]
-                heapq.heappush(active, rank)
-
-    list_pairs(np.arange(len(tokens) - 1), tokens[:-1], tokens[1:])
+                places[r] = at[a:b]
+                heapq.heappush(active, r)
+
+    def merge_each(at: list[int], left: int, right: int, joined: int) -> None:
+        """Merge a short list place by place, which costs less than whole arrays do."""
+        for place in sorted(at) if left == right else at:
+            gone = next_to[place]
+            if token[place] != left or token[gone] != right:  # an earlier merge has taken one
+                continue
+            following, previous = next_to[gone], previous_to[place]
+            token[place], token[gone] = joined, -2
+            next_to[place], previous_to[following] = following, place
+            for start, pair in ((place, joined << 32 | token[following]), (previous, token[previous] << 32 | joined)):
+                rank = rank_of.get(pair)
+                if rank is None:
+                    continue
+                if rank in places:
+                    places[rank].append(start)
+                else:
+                    places[rank] = [start]
+                    heapq.heappush(active, rank)
+
+    token, next_to, previous_to, rank_of = memoryview(tokens), memoryview(after), memoryview(before), tokenizer["rank_of"]
+    list_pairs(np.arange(len(tokens) - 1))
     while active:
         rank = heapq.heappop(active)
         left, right, joined = merges[rank]
-        at = np.array(places.pop(rank))
+        listed = places.pop(rank)
+        if len(listed) < SHORT_LIST:
+            merge_each(listed, left, right, joined)
+            continue
+        at = np.array(listed)
         at = at[(tokens[at] == left) & (tokens[after[at]] == right)]  # earlier merges may have taken one
         if left == right:
             at = _apart(at, after)
@@ -127,12 +164,7 @@ def merged_pieces(pieces: list[str], tokenizer: dict) -> list[bytes]:
         after[at], before[following] = following, at
         previous = before[at]
         # Two new tokens side by side are one pair, which the left one lists.
-        other = tokens[previous] != joined
-        list_pairs(
-            np.concatenate([at, previous[other]]),
-            np.concatenate([tokens[at], tokens[previous[other]]]),
-            np.concatenate([tokens[following], tokens[at[other]]]),
-        )
+        list_pairs(np.concatenate([at, previous[(tokens[previous] >= 0) & (tokens[previous] != joined)]]))
     left = np.flatnonzero(tokens >= 0)
     bounds = (4 * np.searchsorted(left, [0, *ends])).tolist()
     ids = tokens[left].astype(np.int32).tobytes()
@@ -153,9 +185,11 @@ class _Encoder:
     def _pieces(self, text: str) -> Iterator[str]:
         parts = self.parts.split(text) if self.parts else [text]
         # Every second part is an added token.
-        return chain.from_iterable(
-            [part] if at % 2 else map(itemgetter(0), self.piece.finditer(part)) for at, part in enumerate(parts)
-        )
+        return chain.from_iterable([part] if at % 2 else self._cut(part) for at, part in enumerate(parts))
+
+    def _cut(self, part: str) -> Iterable[str]:
+        """The pieces of a text at once, or one after the other where they would take much memory."""
+        return self.piece.findall(part) if len(part) < LONG_TEXT else map(itemgetter(0), self.piece.finditer(part))
 
     def _blocks(self, texts: list[str | None]) -> Iterator[list[tuple[int, list[str]]]]:
         """Rows with their pieces, in blocks; a long text is spread over several."""
