@@ -36,11 +36,9 @@ def _largest_amounts(tx: DataFrame, window_days: float) -> DataFrame:
 
 def _not_beaten(pairs: DataFrame) -> DataFrame:
     """The rows of ``hits, flagged`` (one for each number of hits) whose precision no row of more hits reaches."""
-    precision = F.col("hits") / F.col("flagged")
-    most = pairs.agg(F.max("hits").alias("most"))
-    ranged = stored_once(pairs.crossJoin(F.broadcast(most)).select(  # one row
-        *pairs.columns, precision.alias("precision"), F.floor(F.col("hits") * HIT_RANGES / (F.col("most") + 1)).alias("range")
-    ))
+    pairs = stored_once(pairs.withColumn("precision", F.col("hits") / F.col("flagged")))
+    most = pairs.agg(F.max("hits")).first()[0] or 0
+    ranged = pairs.withColumn("range", F.floor(F.col("hits") * HIT_RANGES / (most + 1)))
     above = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     bests = ranged.groupBy("range").agg(F.max("precision").alias("best")).select("range", F.max("best").over(above).alias("best_above"))
     more_hits = Window.partitionBy("range").orderBy(F.desc("hits")).rowsBetween(Window.unboundedPreceding, -1)
