@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import (
-    account_states, activity, blocks, cell_index, currencies, drift, evaluation, explain, features, history, marts, modeling, networks, profiling, proximity, quality,
+    account_states, activity, blocks, cell_index, currencies, drift, evaluation, explain, features, fund_tracing, history, marts, modeling, networks, profiling, proximity, quality,
     retrieval, rules, screens, text_search, third_party_cycles, thresholds,
 )
 from ..functions.positions import with_position
@@ -448,6 +448,11 @@ def risk_by_proximity(spark, data_dir):
     return proximity.risk_by_proximity(staged_transfers(spark, data_dir))
 
 
+def traced_funds(spark, data_dir):
+    """Where the money of known laundering transfers went: who passed it on, and who still holds it."""
+    return fund_tracing.traced_funds(staged_transfers(spark, data_dir))
+
+
 # --- evaluation of rules -------------------------------------------------------------------
 
 
