@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import (
-    account_states, activity, blocks, cell_index, currencies, drift, evaluation, explain, features, fund_tracing, history, marts, modeling, networks, profiling, proximity, quality,
+    account_states, activity, blocks, cell_index, currencies, drift, evaluation, explain, features, fund_tracing, history, lookalikes, marts, modeling, networks, profiling, proximity, quality,
     retrieval, rules, screens, text_search, third_party_cycles, thresholds,
 )
 from ..functions.positions import with_position
@@ -532,6 +532,11 @@ def feature_matrix(spark, data_dir):
     return modeling.feature_matrix(account_features(spark, data_dir))
 
 
+def lookalike_accounts(spark, data_dir):
+    """For each known laundering account, the ten unlabelled accounts that behave most like it."""
+    return lookalikes.lookalike_accounts(feature_matrix(spark, data_dir))
+
+
 def monitor_input_drift(
     spark, data_dir,
     baseline=(_dt.date(2024, 3, 4), _dt.date(2024, 3, 10)), current=(_dt.date(2024, 3, 11), _dt.date(2024, 3, 17)),
