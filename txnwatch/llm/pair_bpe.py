@@ -31,7 +31,7 @@ from .tables import corpus_table
 #: The file of merges within a folder of tokenizers.
 MERGES_FILE = "byte_bpe_50k.json"
 #: Pieces of one block, and merged pieces that a task remembers for its next blocks.
-BLOCK_PIECES = 1 << 18
+BLOCK_PIECES = 1 << 17
 KEPT_PIECES = 1 << 18
 #: Longer pieces are merged, but not remembered.
 KEPT_CHARS = 64
@@ -220,8 +220,8 @@ class _Encoder:
         return [np.frombuffer(ids, np.int32) for ids in out]
 
 
-def _sent(spark: SparkSession, tokenizer: dict) -> Broadcast:
-    return spark.sparkContext.broadcast(tokenizer)  # one vocabulary, whatever the corpus
+def _sent(spark: SparkSession, values: dict) -> Broadcast:
+    return spark.sparkContext.broadcast(values)  # at most one vocabulary, whatever the corpus
 
 
 def with_token_ids(docs: DataFrame, tokenizer: dict) -> DataFrame:
@@ -251,11 +251,11 @@ def with_decoded_text(encoded: DataFrame, tokenizer: dict) -> DataFrame:
     Bytes that are no UTF-8, as in a cut list of ids, become U+FFFD.  All other columns stay, save one
     that is already called ``decoded``.
     """
-    sent = _sent(encoded.sparkSession, tokenizer)
+    sent = _sent(encoded.sparkSession, tokenizer["spelled"])
     encoded = encoded.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = sent.value["spelled"]
+        spelled = sent.value
         for batch in batches:
             texts = [
                 b"".join(map(spelled.__getitem__, ids.values.to_pylist() if ids.is_valid else ())).decode("utf-8", "replace")
