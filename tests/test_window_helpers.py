@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnwatch.functions.positions import with_position, with_running_totals
 from txnwatch.functions.quantiles import exact_percentiles
 from txnwatch.functions.sweeps import rolling_partner_window, running_sums
-from txnwatch.operators.rules import returns_within
+from txnwatch.operators.rules import cycle_legs, returns_within
 
 WINDOW = 50
 
@@ -57,6 +57,25 @@ def test_rolling_partner_window(spark, seed):
         assert r.amount_rows == n
 
 
+def test_busy_keys_give_the_same_windows(spark):
+    rows = random_rows(4)
+    df = spark.createDataFrame(rows, "k string, p string, t long, a decimal(12,2)")
+    got = rolling_partner_window(df, "k", "p", "t", "a", WINDOW, busy_rows=100).collect()  # only the hub has more
+    assert {(r.k, r.t): (r.partners, r.window_amount, r.amount_rows) for r in got} == brute_window(rows)
+    assert len(got) == len(brute_window(rows))
+
+
+def test_rows_of_quiet_keys_are_shuffled_once(spark):
+    df = spark.createDataFrame(random_rows(5), "k string, p string, t long, a decimal(12,2)")
+    plan = rolling_partner_window(df, "k", "p", "t", "a", WINDOW)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("LeftAnti")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_transfers_are_shuffled_few_times_to_find_their_returns(spark, sf0001):
+    legs = cycle_legs(spark.read.parquet(f"{sf0001}/transfers.parquet"))
+    assert legs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 5
+
+
 @pytest.mark.parametrize("bucket", [3, 1000])
 def test_running_sums(spark, bucket):
     rnd = random.Random(5)

@@ -12,7 +12,8 @@ quadratic on a busy account.  The helpers here avoid that:
   at real times, is the distinct count.  Amounts enter and leave the same sweep as exact decimals.
   Transfers are summed per partner and time, and moves per key and time, before they are
   shuffled.  Times are whole minutes, so even a clearing account has at most half a million rows
-  a year left for its running sum.
+  a year left for its running sum.  Only busy keys need this; the rows of all others are shuffled
+  just once, by key.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ MONEY = "decimal(34,8)"
 #: Default bucket width for splitting one key's timeline: one hour, in microseconds.
 DEFAULT_BUCKET_US = 3_600_000_000
 
+#: A key with more rows than this is worked on by several tasks.
+BUSY_ROWS = 1_000_000
+
 
 def _widened(dtype: T.DataType) -> str | None:
     """Type that keeps the sum of two running totals inside 38 digits without losing scale."""
@@ -86,7 +90,7 @@ def running_sums(
 
 
 def rolling_partner_window(
-    rows: DataFrame, key: str, partner: str, time_us: str, amount: str, window_us: int
+    rows: DataFrame, key: str, partner: str, time_us: str, amount: str, window_us: int, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
     """Trailing-window statistics at every distinct time of every key.
 
@@ -96,6 +100,14 @@ def rolling_partner_window(
     ``[t - window_us, t]``), ``window_amount`` (their amount sum, null when no amount is present)
     and ``amount_rows`` (rows with an amount).
     """
+    busy = F.broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > busy_rows).select(key))
+    # All steps of the sweep group by the key and more, so rows that lie together by key stay where they are.
+    quiet = rows.join(busy, key, "left_anti").repartition(key)
+    parts = [_partner_sweep(part, key, partner, time_us, amount, window_us) for part in (quiet, rows.join(busy, key, "left_semi"))]
+    return parts[0].unionByName(parts[1])
+
+
+def _partner_sweep(rows: DataFrame, key: str, partner: str, time_us: str, amount: str, window_us: int) -> DataFrame:
     amt, t = F.col(amount).cast(MONEY), F.col(time_us)
     gap = F.lit(window_us)
     per_partner = rows.groupBy(key, partner, time_us).agg(

@@ -8,10 +8,11 @@ split across many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (
+    MICROS_PER_DAY,
     account_key,
     format_ts,
     from_micros,
@@ -21,7 +22,7 @@ from ..functions.expressions import (
     to_micros,
 )
 from ..functions.positions import with_position
-from ..functions.sweeps import DEFAULT_BUCKET_US, MONEY, days, rolling_partner_window, running_sums
+from ..functions.sweeps import MONEY, days, rolling_partner_window
 from ..schema import require_columns
 
 FAN_OUT_COLUMNS = [
@@ -45,6 +46,8 @@ ALL_RULES_COLUMNS = FAN_OUT_COLUMNS + [
     "baseline_mean", "baseline_std",
 ]
 AMOUNT = MONEY
+#: Width of the time buckets in which returned money is looked for: thirty days, in microseconds.
+RETURN_BUCKET_US = 30 * MICROS_PER_DAY
 
 
 def _located(tx: DataFrame, *, receiver: bool = True) -> DataFrame:
@@ -180,62 +183,52 @@ def fan_in_rolling(
     )
 
 
-def returns_within(
-    legs: DataFrame, returns: DataFrame, window_us: int, bucket_us: int = DEFAULT_BUCKET_US
-) -> DataFrame:
+def between_mutual_payers(rows: DataFrame) -> DataFrame:
+    """``src, dst, t_us, amount`` of the transfers whose receiver also paid the sender at some time.
+
+    Few pairs of accounts pay each other, so what looks for returns has little left to move.
+    """
+    forward = F.col("src") <= F.col("dst")
+    pair = Window.partitionBy("lo", "hi")
+    ways = rows.select(
+        F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"), forward.alias("forward"), "t_us", "amount"
+    ).select("*", F.min("forward").over(pair).alias("least"), F.max("forward").over(pair).alias("most"))
+    return ways.filter("least != most or lo = hi").select(
+        F.when(F.col("forward"), F.col("lo")).otherwise(F.col("hi")).alias("src"),
+        F.when(F.col("forward"), F.col("hi")).otherwise(F.col("lo")).alias("dst"), "t_us", "amount",
+    )
+
+
+def returns_within(legs: DataFrame, returns: DataFrame, window_us: int, bucket_us: int = RETURN_BUCKET_US) -> DataFrame:
     """For legs ``(src, dst, t_us, ...)`` distinct on those three, count and sum the ``returns``
     rows going ``dst`` to ``src`` timed in ``(t, t + window_us]``.
 
-    Both inputs are laid out by unordered account pair and time; cumulative sums of each
-    direction are read at the leg's start and end, so no join between transfers is needed and
-    a busy pair is split into time buckets.  A self-transfer is its own return direction.
+    Legs and returns are shuffled once, by pair and time bucket, with a copy of a return for each bucket
+    whose legs it can answer.  There, the running sums of the returns are read at a leg's start and end.
     """
-    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
-    zero = F.lit(0).cast(AMOUNT)
-    forward = F.col("src") == lo
-    backward = F.col("src") == hi
-    data = (
-        returns.withColumn("lo", lo).withColumn("hi", hi)
-        .groupBy("lo", "hi", "src", "dst", "t_us")
-        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount"), zero).cast(AMOUNT).alias("a"))
-        .select(
-            "lo", "hi", F.col("t_us").alias("_t"),
-            F.when(forward, F.col("n")).otherwise(F.lit(0)).cast("long").alias("c_lh"),
-            F.when(forward, F.col("a")).otherwise(zero).cast(AMOUNT).alias("a_lh"),
-            F.when(backward, F.col("n")).otherwise(F.lit(0)).cast("long").alias("c_hl"),
-            F.when(backward, F.col("a")).otherwise(zero).cast(AMOUNT).alias("a_hl"),
-            F.lit(0).alias("kind"),
-            F.lit(None).cast("string").alias("leg_src"),
-            F.lit(None).cast("string").alias("leg_dst"),
-            F.lit(None).cast("long").alias("leg_t"),
-        )
+    def bucket(t):
+        return F.floor(t / F.lit(bucket_us))
+
+    t, key = F.col("t_us"), ["src", "dst", "_bucket"]
+    answers = returns.select(
+        F.col("dst").alias("src"), F.col("src").alias("dst"), F.explode(F.sequence(bucket(t - window_us), bucket(t - 1))).alias("_bucket"),
+        t.alias("_at"), F.coalesce("amount", F.lit(0)).cast(AMOUNT).alias("_amount"),
     )
-    marks = legs.select("src", "dst", "t_us").withColumn("lo", lo).withColumn("hi", hi)
-
-    def _mark(kind: int, shift: int) -> DataFrame:
-        return marks.select(
-            "lo", "hi", (F.col("t_us") + F.lit(shift)).alias("_t"),
-            F.lit(0).cast("long").alias("c_lh"), zero.alias("a_lh"),
-            F.lit(0).cast("long").alias("c_hl"), zero.alias("a_hl"),
-            F.lit(kind).alias("kind"),
-            F.col("src").alias("leg_src"), F.col("dst").alias("leg_dst"), F.col("t_us").alias("leg_t"),
-        )
-
-    events = data.unionByName(_mark(1, 0)).unionByName(_mark(2, window_us))
-    run = running_sums(events, ["lo", "hi"], "_t", ["c_lh", "a_lh", "c_hl", "a_hl"], bucket_us)
-    # A leg leaving the lower key is answered by the higher-to-lower direction, and vice versa;
-    # a self-transfer counts in both directions, so either one serves.
-    use_hl = (F.col("leg_src") == F.col("lo")) & (F.col("leg_src") != F.col("leg_dst"))
-    sign = F.when(F.col("kind") == 2, F.lit(1)).otherwise(F.lit(-1))
-    cnt = F.when(use_hl, F.col("c_hl_run")).otherwise(F.col("c_lh_run"))
-    amt = F.when(use_hl, F.col("a_hl_run")).otherwise(F.col("a_lh_run"))
-    spans = run.filter(F.col("kind") > 0).groupBy(
-        F.col("leg_src").alias("src"), F.col("leg_dst").alias("dst"), F.col("leg_t").alias("t_us")
-    ).agg(
-        F.sum(sign * cnt).alias("return_count"),
-        F.sum(F.when(F.col("kind") == 2, amt).otherwise(-amt)).alias("return_amount"),
+    both = legs.withColumn("_bucket", bucket(t)).unionByName(answers, allowMissingColumns=True).repartition(*key)
+    # A leg subtracts what came back until its start from what came back until its end.
+    reads = F.when(F.col("_at").isNotNull(), F.array(F.struct(F.col("_at").alias("_t"), F.lit(0).alias("_sign")))).otherwise(
+        F.array(F.struct(t.alias("_t"), F.lit(-1).alias("_sign")), F.struct((t + window_us).alias("_t"), F.lit(1).alias("_sign")))
     )
-    return legs.join(spans, ["src", "dst", "t_us"], "inner")
+    so_far = Window.partitionBy(*key).orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    run = both.select("*", F.inline(reads)).select(
+        *legs.columns, "_bucket", "_sign", F.count("_at").over(so_far).alias("_n"),
+        F.coalesce(F.sum("_amount").over(so_far), F.lit(0)).cast("decimal(37,8)").alias("_sum"),
+    )
+    others = [c for c in legs.columns if c not in key]
+    return run.filter("_sign != 0").groupBy(*key, *others).agg(
+        F.sum(F.col("_sign") * F.col("_n")).alias("return_count"),
+        F.sum(F.when(F.col("_sign") > 0, F.col("_sum")).otherwise(-F.col("_sum"))).cast("decimal(38,8)").alias("return_amount"),
+    ).select(*legs.columns, "return_count", "return_amount")
 
 
 def cycle_legs(
@@ -243,12 +236,12 @@ def cycle_legs(
     *,
     window_days: float = 3,
     min_cycle_amount: float = 1000.0,
-    bucket_us: int = DEFAULT_BUCKET_US,
+    bucket_us: int = RETURN_BUCKET_US,
 ) -> DataFrame:
     """Every transfer of at least ``min_cycle_amount`` answered by its receiver with transfers
     back of at least that amount within ``window_days``.  ``cycle_amount`` is the leg plus all
     its returns; of legs sharing sender, partner and time the largest is kept."""
-    rows = _located(tx).filter(F.col("amount").isNotNull() & (F.col("amount") >= F.lit(min_cycle_amount)))
+    rows = between_mutual_payers(_located(tx).filter(F.col("amount").isNotNull() & (F.col("amount") >= F.lit(min_cycle_amount))))
     legs = rows.groupBy("src", "dst", "t_us").agg(F.max("amount").alias("leg_amount"))
     w = days(window_days)
     matched = returns_within(legs, rows, w, bucket_us).filter(F.col("return_count") > 0)
@@ -278,8 +271,6 @@ def daily_baseline(daily: DataFrame, baseline_days: int, *, zero_filled: bool) -
     active days count.  The frame spans at most ``baseline_days`` rows of one account, so the
     window never grows with the account's volume.
     """
-    from pyspark.sql import Window
-
     frame = Window.partitionBy("account_id").orderBy("day").rangeBetween(-baseline_days, -1)
     out = daily.withColumn("s", F.coalesce(F.sum("c").over(frame), F.lit(0)).cast("long")).withColumn(
         "q", F.coalesce(F.sum(F.col("c") * F.col("c")).over(frame), F.lit(0)).cast("long")

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import account_key, md5_prefix, round_half_away
-from ..functions.sweeps import DEFAULT_BUCKET_US, days
-from .rules import AMOUNT, _baseline_stats, _exceeds, _located, daily_baseline, returns_within
+from ..functions.sweeps import days
+from .rules import (
+    AMOUNT, RETURN_BUCKET_US, _baseline_stats, _exceeds, _located, between_mutual_payers, daily_baseline, returns_within,
+)
 
 SCREEN_COLUMNS = ["alert_id", "rule_name", "account_id", "severity"]
 SCREEN_PREFIX = {"fan_out": "fo_", "fan_in": "fi_", "cycle": "cy_", "velocity": "vl_"}
@@ -54,12 +56,12 @@ def screen_fan_in(tx: DataFrame, min_sources: int = 8) -> DataFrame:
 
 
 def screen_cycles(
-    tx: DataFrame, window_days: float = 3, min_amount: float = 1000, bucket_us: int = DEFAULT_BUCKET_US
+    tx: DataFrame, window_days: float = 3, min_amount: float = 1000, bucket_us: int = RETURN_BUCKET_US
 ) -> DataFrame:
     """Per sender, the out-and-back pairs: each outbound transfer of at least ``min_amount``
     paired with every return, of any amount, within ``window_days`` after it.  Severity is the
     outbound amount summed once per pair, in millions."""
-    rows = _located(tx)
+    rows = between_mutual_payers(_located(tx))
     legs = (
         rows.filter(F.col("amount").isNotNull() & (F.col("amount") >= F.lit(min_amount)))
         .groupBy("src", "dst", "t_us")
