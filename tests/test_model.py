@@ -111,6 +111,16 @@ def test_tree_shapley_values_match_brute_force(spark, trained, matrix):
             assert np.all(phi[r, [j for j in range(x.shape[1]) if j not in used]] == 0)
 
 
+def test_attributions_are_looked_up_without_walking_the_trees(spark, trained, matrix, monkeypatch):
+    _, path, _, test = trained
+    trees = explain.load_trees(spark, path)
+    x = test.select(*[F.col(c).cast("double") for c in modeling.INPUT_COLUMNS]).limit(50).toPandas().to_numpy()
+    expected = sum(2.0 * t.weight * explain.tree_shap(t, x) for t in trees)
+    tables = [explain.shap_tables(t, x.shape[1]) for t in trees]
+    monkeypatch.setattr(explain, "_attribute", None)
+    assert np.allclose(explain.ensemble_shap(trees, tables, x), expected, rtol=0, atol=1e-12)
+
+
 def test_calibration_is_monotone_and_bounded(spark, trained, tmp_path):
     _, _, train, test = trained
     model, isotonic = str(tmp_path / "m"), str(tmp_path / "iso")
