@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from txnwatch.operators import text_search
 from txnwatch.plans import jobs
@@ -43,3 +44,9 @@ def test_alerts_find_guidance_by_rule_and_metric(spark, sf0001):
     assert len(got) == 5 * len(alerts) and set(got["alert_key"]) == set(alerts["alert_key"])
     assert got["alert_text"].str.fullmatch(r"Account with [a-z ]+: \d+").all()
     assert (got.groupby("alert_text")["chunk_id"].nunique() == 5).all()
+
+
+def test_only_texts_are_shuffled_to_embed_them(spark, sf0001):
+    texts = spark.read.parquet(f"{sf0001}/analyst_questions.parquet").select(F.col("question_text").alias("text"))
+    vectors = text_search.embed_texts(texts, spark.read.parquet(f"{sf0001}/encoder_terms.parquet"))
+    assert vectors._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
