@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from txnwatch.operators.third_party_cycles import cycle_via_third_account
+from txnwatch.operators.third_party_cycles import _triangles, cycle_via_third_account
 from txnwatch.plans import jobs
 
 from .rows import T0, transfer, transfers
@@ -58,3 +58,12 @@ def test_money_comes_back_through_two_accounts(spark):
     got = {tuple(r) for r in cycle_via_third_account(transfers(spark, rows + rows)).collect()}
     assert got == expected
     assert cycle_via_third_account(transfers(spark, rows).filter(F.lit(False))).count() == 0
+
+
+def test_one_ring_of_payers_gives_cycles_from_each_of_them(spark):
+    legs = spark.createDataFrame([tuple(pair) for pair in ("AB", "BC", "CA", "AD")], "src string, dst string")
+    assert _triangles(legs).count() == 1
+    times = [T0 + dt.timedelta(hours=h) for h in range(5)]
+    rows = [transfer(*pair, 1000 + i, times[i]) for i, pair in enumerate(("AB", "BC", "CA", "AB", "BC"))]
+    got = {(r.account_id, r.window_start, r.window_end, r.returned_amount) for r in cycle_via_third_account(transfers(spark, rows)).collect()}
+    assert got == {(f"70:{a}", times[i], times[i + 2], 1002.0 + i) for i, a in enumerate("ABC")}

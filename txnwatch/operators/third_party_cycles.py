@@ -11,7 +11,7 @@ from ..session import stored_once
 
 
 def _triangles(legs: DataFrame) -> DataFrame:
-    """``a, b, c`` for every three accounts that pay one another in a ring, once per starting account.
+    """``a, b, c`` for every three accounts of which a pays b, b pays c and c pays a, once per ring.
 
     Each pair of partners is listed under its end with fewer partners, and only pairs listed under
     the same account are matched.  So a clearing account with millions of partners heads few pairs,
@@ -32,9 +32,7 @@ def _triangles(legs: DataFrame) -> DataFrame:
     rings = corners.join(paid, (F.col("p") == F.col("src")) & (F.col("q") == F.col("dst"))).select("head", "p", "q")
     for a, b in (("head", "p"), ("q", "head")):
         rings = rings.join(paid.select(F.col("src").alias(a), F.col("dst").alias(b)), [a, b], "left_semi")
-    starts = [F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(c).alias("c"))
-              for a, b, c in (("head", "p", "q"), ("p", "q", "head"), ("q", "head", "p"))]
-    return rings.select(F.inline(F.array(*starts)))
+    return rings.toDF("a", "b", "c")
 
 
 def cycle_via_third_account(tx: DataFrame, window_days: int = 3, min_amount: float = 1000.0) -> DataFrame:
@@ -54,37 +52,44 @@ def cycle_via_third_account(tx: DataFrame, window_days: int = 3, min_amount: flo
         .filter((F.col("src") != F.col("dst")) & F.col("t").isNotNull() & (F.col("amount") >= min_amount))
         .groupBy("src", "dst", "t").agg(F.max("amount").alias("amount"))
     )
-    rings = stored_once(_triangles(legs))
-    ring = ["a", "b", "c"]
-    events = None
-    for leg, (src, dst) in enumerate((("a", "b"), ("b", "c"), ("c", "a")), start=1):
-        part = rings.join(legs.withColumnsRenamed({"src": src, "dst": dst}), [src, dst]).select(*ring, F.lit(leg).alias("leg"), "t", "amount")
-        events = part if events is None else events.union(part)
+    # A number per ring, so that the names of its accounts don't travel with each of its transfers.
+    rings = stored_once(_triangles(legs).withColumn("ring", F.monotonically_increasing_id()))
+    sides = F.array(*[
+        F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"), F.lit(leg).alias("leg"))
+        for leg, (src, dst) in enumerate((("a", "b"), ("b", "c"), ("c", "a")))
+    ])
+    events = rings.select("ring", F.inline(sides)).join(legs, ["src", "dst"]).select("ring", "leg", "t", "amount")
 
-    def when_leg(number, value):
-        return F.when(F.col("leg") == number, value)
-
-    # Both frames only grow, so a busy ring costs one sort each way.
-    earlier = Window.partitionBy(*ring).orderBy(F.col("t")).rangeBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*ring).orderBy(F.col("back")).rangeBetween(Window.unboundedPreceding, -1)
+    # The money may start on each of the three legs, so every transfer is looked at as a start and as a return.
+    # All frames only grow, so a busy ring costs one sort.
+    earlier = Window.partitionBy("ring").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("ring")
     width = F.lit(days(window_days))
+
+    def of_leg(shift, function, value, window):
+        """``function`` of the values on the leg that is ``shift`` legs behind the row's own."""
+        return F.get(F.array(*[function(F.when(F.col("leg") == (leg + shift) % 3, value)).over(window) for leg in range(3)]), F.col("leg"))
+
     found = (
-        events.withColumn("back", -F.col("t"))
-        .withColumn("sent", when_leg(2, F.max(when_leg(1, F.col("t"))).over(earlier)))
-        .withColumn("sent", when_leg(3, F.max("sent").over(earlier)))
-        .withColumn("returned", when_leg(2, F.min(when_leg(3, F.col("t"))).over(later)))
-        .withColumn("returned", when_leg(1, F.min("returned").over(later)))
+        events.withColumn("before", of_leg(2, F.max, F.col("t"), earlier))
+        .withColumn("sent", of_leg(2, F.max, F.col("before"), earlier))
+        .withColumn("returns", F.coalesce(F.col("t") - F.col("sent") <= width, F.lit(False)))
+        # The first return of all ends the earliest cycle; that one starts with the first transfer near enough.
+        .withColumn("last", of_leg(2, F.min, F.when(F.col("returns"), F.col("t")), whole))
     )
-    starts = F.when(F.col("returned") - F.col("t") <= width, F.col("t"))
-    return (
-        found.groupBy(*ring)
-        .agg(
-            F.min(starts).alias("first"), F.min_by("returned", starts).alias("last"),
-            F.max(F.when(F.col("t") - F.col("sent") <= width, F.col("amount"))).alias("returned_amount"),
-        )
-        .filter("first is not null")
-        .select(
-            F.col("a").alias("account_id"), F.col("b").alias("first_partner"), F.col("c").alias("second_partner"),
-            from_micros("first").alias("window_start"), from_micros("last").alias("window_end"), "returned_amount",
-        )
+    cycles = found.groupBy("ring").agg(*[
+        F.struct(
+            F.min(F.when((F.col("leg") == leg) & (F.col("last") - F.col("t") <= width), F.col("t"))).alias("first"),
+            F.min(F.when(F.col("leg") == leg, F.col("last"))).alias("last"),
+            F.max(F.when((F.col("leg") == (leg + 2) % 3) & F.col("returns"), F.col("amount"))).alias("returned_amount"),
+        ).alias(f"from_{leg}")
+        for leg in range(3)
+    ]).filter("from_0.last is not null or from_1.last is not null or from_2.last is not null")
+    turns = F.array(*[
+        F.struct(F.col(a).alias("account_id"), F.col(b).alias("first_partner"), F.col(c).alias("second_partner"), f"from_{leg}.*")
+        for leg, (a, b, c) in enumerate((("a", "b", "c"), ("b", "c", "a"), ("c", "a", "b")))
+    ])
+    return cycles.join(rings, "ring").select(F.inline(turns)).filter("last is not null").select(
+        "account_id", "first_partner", "second_partner",
+        from_micros("first").alias("window_start"), from_micros("last").alias("window_end"), "returned_amount",
     )
