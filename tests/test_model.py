@@ -186,3 +186,7 @@ def test_main_reasons_are_the_largest_contributions(spark):
     )
     got = {r.account_id: (r.top_features, r.contributions) for r in explain.main_reasons(shap, 2).collect()}
     assert got == {"a": (["w", "y"], [0.5, -0.5]), "b": (["x"], [0.0])}
+
+
+def test_training_stores_no_places_of_accounts_in_trees(spark):
+    assert not modeling.scorer_pipeline().getStages()[-1].getCacheNodeIds()
