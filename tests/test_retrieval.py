@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from txnwatch.operators import retrieval
 from txnwatch.plans import jobs
+from txnwatch.sources import corpus
 
 
 @pytest.mark.parametrize("letters, chunks", [(50, 0), (51, 1), (750, 1), (751, 2)])
@@ -73,3 +75,12 @@ def test_an_index_that_fails_its_check_replaces_nothing(spark, scratch_dir):
     with pytest.raises(ValueError, match="chunk_id repeats"):
         retrieval.build_vector_index(rows(("b_000", "b.txt"), ("b_000", "b.txt")), path)
     assert {r.source_doc for r in spark.read.parquet(path).collect()} == {"a.txt", "a.pdf"}
+
+
+def test_file_contents_are_dealt_out_to_many_tasks(spark):
+    files = spark.range(400, numPartitions=1).selectExpr(
+        "concat('/guidance/', id, if(id % 2 = 0, '.txt', '.pdf')) path", "1L length", "cast(string(id) as binary) content"
+    )
+    texts = corpus.corpus_texts(files, lambda content: [str(len(content))])
+    sizes = [r["count"] for r in texts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 2 * corpus.FILES_PER_TASK

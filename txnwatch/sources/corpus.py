@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 #: Extensions that are read, matched exactly at the end of the file name.
 CORPUS_EXTENSIONS = (".txt", ".pdf")
 
+#: Listed files that one task reads on average.
+FILES_PER_TASK = 50
+
 PageExtractor = Callable[[bytes], Iterable[str]]
 
 
@@ -48,6 +51,11 @@ def corpus_files(files: DataFrame, folder: str | None = None) -> DataFrame:
     )
 
 
+def _in_small_parts(files: DataFrame) -> DataFrame:
+    """The listed files dealt out to many tasks, as a Python worker holds the contents of all its files at once."""
+    return files.repartition(1 + files.count() // FILES_PER_TASK, "path")
+
+
 def load_guidance_corpus(files: DataFrame, folder: str | None = None) -> DataFrame:
     """One row per listed text or PDF file: name, stem, extension, size in bytes and MB, and
     for text files the UTF-8 content with CRLF and lone CR turned into LF (null for PDFs)."""
@@ -64,7 +72,7 @@ def load_guidance_corpus(files: DataFrame, folder: str | None = None) -> DataFra
 def extract_pdf_text(files: DataFrame, extractor: PageExtractor, folder: str | None = None) -> DataFrame:
     """Text of every listed PDF: the extractor's pages joined by a blank line, computed in the
     executors over Arrow batches.  Returns ``file_name, stem, pages, text``."""
-    pdfs = corpus_files(files, folder).filter(F.col("extension") == ".pdf").select("file_name", "stem", "content")
+    pdfs = corpus_files(_in_small_parts(files), folder).filter(F.col("extension") == ".pdf").select("file_name", "stem", "content")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -84,7 +92,7 @@ def extract_pdf_text(files: DataFrame, extractor: PageExtractor, folder: str | N
 def corpus_texts(files: DataFrame, extractor: PageExtractor | None, folder: str | None = None) -> DataFrame:
     """``file_name, stem, text`` for every listed file: decoded text files and, when an
     extractor is supplied, extracted PDFs."""
-    texts = load_guidance_corpus(files, folder).filter(F.col("extension") == ".txt").select("file_name", "stem", "text")
+    texts = load_guidance_corpus(_in_small_parts(files), folder).filter(F.col("extension") == ".txt").select("file_name", "stem", "text")
     if extractor is None:
         return texts
     return texts.unionByName(extract_pdf_text(files, extractor, folder).select("file_name", "stem", "text"))
