@@ -52,3 +52,15 @@ def test_equals_a_dense_solution(spark, monkeypatch, block):
 def test_without_known_accounts_all_scores_are_zero(spark):
     assert {name: r.score for name, r in _scores(spark, [transfer("a", "b", 5)]).items()} == {"a": 0, "b": 0}
     assert _scores(spark, []) == {}
+
+
+def test_far_accounts_are_exact_after_few_waves(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(proximity, "stored_once", lambda df, keep=proximity.stored_once: stored.append(1) or keep(df))
+    rng = random.Random(7)
+    rows = [transfer(f"a{rng.randrange(40)}", f"a{rng.randrange(40)}", 5, label=int(i < 2)) for i in range(70)]
+    rows += [transfer(f"c{i}", f"c{i + 1}", 5) for i in range(15)] + [transfer("c0", "a0", 5)]
+    got, want = _scores(spark, rows), _exact(rows)
+    for name, (_, _, score) in want.items():
+        assert got[name].score == pytest.approx(score, rel=0.0051, abs=0), name
+    assert len(stored) < 40

@@ -1,9 +1,10 @@
 """Closeness of accounts to known laundering accounts in the payment network.
 
 Risk starts at the known accounts and flows along payments, whoever paid whom: an account passes most of
-what reaches it on to its neighbours in equal parts.  The scores are summed wave by wave.  A wave is what
-the one before it passes on, so two waves that shrink everywhere bound all that can still come, and the
-sum stops as soon as every single score is known well enough, however small it is.
+what reaches it on to its neighbours in equal parts.  The scores are improved wave by wave.  Each wave goes
+further in the direction of the last one (Chebyshev's method), which takes less than half the waves of
+plain sums.  What a wave would still change, and how long the walks to an account are, bound the error of
+every single score, so the waves stop as soon as each is known well enough, however small it is.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ NEIGHBOUR_BLOCK = 100_000
 
 
 def _neighbours(accounts: DataFrame, stg: DataFrame) -> DataFrame:
-    """``account_id, other`` in both directions; an account without a neighbour is its own."""
+    """``id, other`` in both directions, by the ids of ``accounts``; an account without a neighbour is its own."""
     paid = complete_staged(stg).filter("src_account_id != dst_account_id")
-    ends = F.array(
-        F.struct(F.col("src_account_id").alias("account_id"), F.col("dst_account_id").alias("other")),
-        F.struct(F.col("dst_account_id").alias("account_id"), F.col("src_account_id").alias("other")),
-    )
-    pairs = stored_once(paid.select(F.inline(ends)).distinct())
-    alone = accounts.join(pairs, "account_id", "left_anti").select("account_id", F.col("account_id").alias("other"))
+    pairs = paid.select(F.least("src_account_id", "dst_account_id").alias("a"), F.greatest("src_account_id", "dst_account_id").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(accounts.select(F.col("account_id").alias(end), F.col("id").alias(f"id_{end}")), end).drop(end)
+    ends = F.array(*[F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in (("id_a", "id_b"), ("id_b", "id_a"))])
+    pairs = stored_once(pairs.select(F.inline(ends)))
+    alone = accounts.join(pairs, "id", "left_anti").select("id", F.col("id").alias("other"))
     return pairs.unionAll(alone)
 
 
@@ -36,41 +37,53 @@ def risk_by_proximity(stg: DataFrame, restart: float = 0.15, tolerance: float =
 
     The score is the share of time that a walk spends at the account, if it follows payments in either
     direction and starts again from a known account with probability ``restart`` at each step.  All
-    scores add up to 1; one is 0 exactly if no chain of payments leads to a known account.  Each is at
-    most the share ``tolerance`` too small.  No known account gives zeros, and no transfers no rows.
+    scores add up to 1; one is 0 exactly if no chain of payments leads to a known account.  Each is wrong
+    by at most the share ``tolerance``.  No known account gives zeros, and no transfers no rows.
     """
-    accounts = stored_once(laundering_involvement(stg).select("account_id", (F.col("is_laundering_involved") == 1).alias("is_known")))
+    involved = laundering_involvement(stg).select("account_id", (F.col("is_laundering_involved") == 1).alias("is_known"))
+    # Numbers move faster between the waves than names.
+    accounts = stored_once(involved.withColumn("id", F.monotonically_increasing_id()))
     known = accounts.filter("is_known").count()
-    pairs = stored_once(_neighbours(accounts, stg))
-    sizes = pairs.groupBy("account_id").agg(F.count(F.lit(1)).alias("neighbours"))
-    start = F.when(F.col("is_known"), restart / max(known, 1) / F.col("neighbours")).otherwise(0.0)
-    # Scores are kept per neighbour: what an account passes to each of them.
-    state = stored_once(
-        accounts.join(sizes, "account_id").select("*", start.alias("total"), start.alias("wave"), F.lit(0.0).alias("last"), F.lit(0.0).alias("older"))
-    )
+    pairs = _neighbours(accounts, stg)
+    sizes = stored_once(pairs.groupBy("id").agg(F.count(F.lit(1)).alias("neighbours")))
     # The neighbours of a very busy account are dealt out over several blocks.
     blocks = F.ceil(F.col("neighbours") / NEIGHBOUR_BLOCK).cast("int")
-    links = pairs.join(sizes, "account_id").select(
-        F.col("account_id").alias("sender"), F.pmod(F.hash("other"), blocks).alias("block"), F.col("other").alias("account_id")
-    )
+    links = pairs.join(sizes, "id").select(F.col("id").alias("sender"), F.pmod(F.hash("other"), blocks).alias("block"), F.col("other").alias("id"))
     parts = int(stg.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = links.repartition(parts, "sender", "block").persist()
+    # Scores are kept per neighbour: what an account passes to each of them.  ``walk`` is the score times
+    # the mean number of accounts on the walks to it; it solves the same equations, started from the scores.
+    start = F.when(F.col("is_known"), restart / max(known, 1) / F.col("neighbours")).otherwise(0.0)
+    state = accounts.join(sizes, "id").select(
+        "id", "neighbours", start.alias("start"), start.alias("score"), start.alias("walk"),
+        F.lit(0.0).alias("last_score"), F.lit(0.0).alias("last_walk"),
+    )
+    step, reach = 2.0, 1 - restart
+    state = stored_once(state)
     while known:
-        passed = state.filter("wave > 0").select(
-            F.col("account_id").alias("sender"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "wave"
+        passed = state.filter("score != 0 or walk != 0").select(
+            F.col("id").alias("sender"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "score", "walk"
         )
-        arrived = links.join(passed, ["sender", "block"]).groupBy("account_id").agg(F.sum("wave").alias("arrived"))
-        wave = F.coalesce(F.col("arrived"), F.lit(0.0)) * (1 - restart) / F.col("neighbours")
-        state = stored_once(state.join(arrived, "account_id", "left").select(
-            "account_id", "is_known", "neighbours", (F.col("total") + wave).alias("total"),
-            wave.alias("wave"), F.col("wave").alias("last"), F.col("last").alias("older"),
+        arrived = links.join(passed, ["sender", "block"]).groupBy("id").agg(F.sum("score").alias("scores"), F.sum("walk").alias("walks"))
+        step = 1 / (1 - reach**2 * step / 4)
+        both = state.join(arrived, "id", "left")
+        score = F.col("start") + F.coalesce("scores", F.lit(0.0)) * reach / F.col("neighbours")
+        walk = F.col("score") + F.coalesce("walks", F.lit(0.0)) * reach / F.col("neighbours")
+        state = stored_once(both.select(
+            "id", "neighbours", "start",
+            (step * (score - F.col("last_score")) + F.col("last_score")).alias("score"),
+            (step * (walk - F.col("last_walk")) + F.col("last_walk")).alias("walk"),
+            F.col("score").alias("last_score"), F.col("walk").alias("last_walk"),
+            F.abs(score - F.col("score")).alias("missing"), (walk - F.col("walk")).alias("missing_walk"),
         ))
-        # Waves may reach an account at every second step only, so each is compared with the one before the last.
-        shrink, rest = state.filter("wave > 0 or last > 0").agg(
-            F.max(F.when(F.col("wave") > 0, F.when(F.col("older") > 0, F.col("wave") / F.col("older")).otherwise(2.0)).otherwise(0.0)),
-            F.max((F.col("wave") + F.col("last")) / F.col("total")),
+        found = F.col("last_score") > 0
+        unsure, missing, missing_walk, longest = state.agg(
+            F.count_if(~found & ((F.col("last_score") != 0) | (F.col("missing") != 0))),
+            *[F.max(F.when(found, F.col(c) / F.col("last_score"))) for c in ("missing", "missing_walk", "last_walk")],
         ).first()
-        if shrink is None or shrink < 1 and rest * shrink / (1 - shrink) <= tolerance:
+        # All that is missing, passed on for ever, is at most this share of each score.
+        if not unsure and missing_walk < 1 and missing * longest / (1 - missing_walk) <= tolerance / (1 + tolerance):
             break
     links.unpersist()
-    return state.select("account_id", "is_known", "neighbours", (F.col("total") * F.col("neighbours")).alias("score"))
+    score = F.col("last_score" if known else "score") * F.col("neighbours")
+    return accounts.join(state.select("id", "neighbours", score.alias("score")), "id").drop("id")
