@@ -7,6 +7,7 @@ bucket edges are exercised; the data has tied times, repeated rows and null amou
 from __future__ import annotations
 
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from txnwatch.functions.positions import with_position, with_running_totals
 from txnwatch.functions.quantiles import exact_percentiles
 from txnwatch.functions.sweeps import rolling_partner_window, running_sums
+from txnwatch.operators import rules
 from txnwatch.operators.rules import cycle_legs, returns_within
 
 WINDOW = 50
@@ -142,3 +144,17 @@ def test_exact_percentiles(spark):
     for r in got:
         assert r.value == pytest.approx(float(np.percentile(values[r.g], r.p * 100)), abs=1e-12)
         assert r.n == len(values[r.g])
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_one_way_transfers_are_not_shuffled_to_find_returns(spark, monkeypatch, words):
+    monkeypatch.setattr(rules, "PAIR_WORDS", words)
+    two_way = [("a", "b", 1, 5), ("b", "a", 2, 6), ("b", "a", 2, 6), ("c", "c", 3, 7), ("d", "b", 4, None), ("b", "d", 5, 8)]
+    one_way = [(f"x{i}", f"y{i}", i, i) for i in range(200)]
+    rows = spark.createDataFrame(two_way + one_way, "src string, dst string, t_us long, amount long")
+    found = rules.between_mutual_payers(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"_word"}
+    kept = [tuple(r) for r in found.collect()]
+    assert sorted(map(repr, two_way)) == sorted(repr(r) for r in kept if r[0][0] != "x")
+    assert len(kept) < len(two_way) + (20 if words > 1 else 100)

@@ -48,6 +48,8 @@ ALL_RULES_COLUMNS = FAN_OUT_COLUMNS + [
 AMOUNT = MONEY
 #: Width of the time buckets in which returned money is looked for: thirty days, in microseconds.
 RETURN_BUCKET_US = 30 * MICROS_PER_DAY
+#: Words of 64 bits in the bitmap of pairs that pay each other.
+PAIR_WORDS = 1 << 20
 
 
 def _located(tx: DataFrame, *, receiver: bool = True) -> DataFrame:
@@ -184,19 +186,20 @@ def fan_in_rolling(
 
 
 def between_mutual_payers(rows: DataFrame) -> DataFrame:
-    """``src, dst, t_us, amount`` of the transfers whose receiver also paid the sender at some time.
+    """``src, dst, t_us, amount`` of the transfers whose receiver also paid the sender at some time, and of few others.
 
-    Few pairs of accounts pay each other, so what looks for returns has little left to move.
+    Few pairs of accounts pay each other, so what looks for returns has little left to move.  Only a number for
+    each pair is shuffled to find them.  Their places in a bitmap of bounded size then pick the transfers
+    where they are; a pair that shares its place with one of these isn't told apart.
     """
-    forward = F.col("src") <= F.col("dst")
-    pair = Window.partitionBy("lo", "hi")
-    ways = rows.select(
-        F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"), forward.alias("forward"), "t_us", "amount"
-    ).select("*", F.min("forward").over(pair).alias("least"), F.max("forward").over(pair).alias("most"))
-    return ways.filter("least != most or lo = hi").select(
-        F.when(F.col("forward"), F.col("lo")).otherwise(F.col("hi")).alias("src"),
-        F.when(F.col("forward"), F.col("hi")).otherwise(F.col("lo")).alias("dst"), "t_us", "amount",
-    )
+    pair = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")).alias("_pair")
+    word, bit = F.pmod(F.shiftrightunsigned("_pair", 6), F.lit(PAIR_WORDS)).cast("int"), F.col("_pair").bitwiseAND(63).cast("int")
+    # All pairs of a word lie together, so both groupings share one shuffle.
+    ways = rows.filter("src != dst").select(pair, (F.col("src") < F.col("dst")).alias("_up")).withColumn("_word", word).repartition("_word")
+    mutual = ways.groupBy("_word", "_pair").agg(F.min("_up").alias("_least"), F.max("_up").alias("_most")).filter("_least != _most")
+    places = mutual.groupBy("_word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    held = rows.select("src", "dst", "t_us", "amount", pair).withColumn("_word", word).join(F.broadcast(places), "_word", "left")
+    return held.filter((F.col("src") == F.col("dst")) | (F.getbit("_bits", bit) == 1)).select("src", "dst", "t_us", "amount")
 
 
 def returns_within(legs: DataFrame, returns: DataFrame, window_us: int, bucket_us: int = RETURN_BUCKET_US) -> DataFrame:
