@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnwatch.llm.sharding import document_shards, with_shards, write_shards
 from txnwatch.session import output_dir
@@ -31,6 +32,15 @@ def test_shards_fit_and_only_large_buckets_split(spark, limit, scratch_dir):
     assert with_shards(table.limit(0), "doc_id", "size", limit).count() == 0
 
 
+@pytest.mark.parametrize("listed", [1 << 18, 1])
+def test_rows_are_moved_to_learn_their_shard_only_if_the_list_is_long(spark, listed, monkeypatch):
+    monkeypatch.setattr("txnwatch.llm.sharding.LISTED_SHARDS", listed)
+    got = with_shards(spark.range(300).withColumn("size", F.lit(10)), "id", "size", 500)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange hashpartitioning" in plan) == (listed == 1)
+    assert got.count() == 300 and got.select("shard_id").distinct().count() > 1
+
+
 def test_whole_documents_are_written_and_their_shards_read_back(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr("txnwatch.llm.sharding.uuid.uuid4", lambda: type("Fixed", (), {"hex": scratch_dir.rsplit("/", 1)[1]}))
     texts = ["é" * (i % 7) + "x" * i for i in range(60)] + [None, ""]

@@ -20,6 +20,8 @@ from .tables import corpus_table, kept_in_shared_folder
 SHARD_BYTES = 64 << 20
 #: Bits that one pass over the oversized buckets resolves.
 BITS_PER_PASS = 8
+#: With up to this many shards, every task gets their whole list, and rows learn their shard where they are.
+LISTED_SHARDS = 1 << 18
 
 
 def _directory(sized: DataFrame, limit: int) -> DataFrame:
@@ -71,8 +73,10 @@ def with_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES)
         )
     )
     leaves = kept_in_shared_folder(_directory(placed.select("bits", "bytes"), limit))
-    depths = sorted(r[0] for r in leaves.select(F.length("shard_id")).distinct().collect())  # 129 at most
-    prefixes = F.array(*[F.substring("bits", 1, d) for d in depths or [0]])
+    depths = dict(leaves.groupBy(F.length("shard_id")).count().collect())  # 129 at most
+    prefixes = F.array(*[F.substring("bits", 1, d) for d in sorted(depths) or [0]])
+    if sum(depths.values()) <= LISTED_SHARDS:
+        leaves = F.broadcast(leaves)
     named = placed.withColumn("shard_id", F.explode(prefixes)).join(leaves, "shard_id")
     return named.select("row.*", "shard_id", "shard_bytes", "shard_rows")
 
