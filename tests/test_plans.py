@@ -52,3 +52,16 @@ def test_rolling_filters_reach_the_scan(spark, sf0001):
 def test_features_copy_no_row_for_distinct_counts(spark, sf0001):
     staged = stage_transfers(read_transfers(spark, f"{sf0001}/transfers.parquet"))
     assert "Expand" not in physical_plan(features.sender_features(staged))
+
+
+def test_screens_of_partners_shuffle_the_pairs_once(spark, sf0001):
+    tx = read_transfers(spark, f"{sf0001}/transfers.parquet")
+    both = screens.screen_fan_out(tx).select("account_id").union(screens.screen_fan_in(tx).select("account_id"))
+    both.collect()
+    assert "ReusedExchange" in physical_plan(both)
+
+
+def test_reciprocal_partners_are_found_without_moving_every_transfer(spark, sf0001):
+    plan = physical_plan(marts.mart_cycle(stage_transfers(read_transfers(spark, f"{sf0001}/transfers.parquet"))))
+    moved_by = set(re.findall(r"hashpartitioning\((\w+)#", plan))
+    assert "_word" in moved_by and "src" not in moved_by

@@ -21,21 +21,20 @@ SCREEN_COLUMNS = ["alert_id", "rule_name", "account_id", "severity"]
 SCREEN_PREFIX = {"fan_out": "fo_", "fan_in": "fi_", "cycle": "cy_", "velocity": "vl_"}
 
 
-def _keyed(tx: DataFrame) -> DataFrame:
+def _paying_pairs(tx: DataFrame) -> DataFrame:
+    """Each ``src, dst`` once. Both screens that count partners start from this, so Spark shuffles the pairs once for both."""
     both = (
         F.col("from_bank").isNotNull() & F.col("account_from").isNotNull()
         & F.col("to_bank").isNotNull() & F.col("account_to").isNotNull()
     )
     return tx.filter(both).select(
         account_key("from_bank", "account_from").alias("src"), account_key("to_bank", "account_to").alias("dst")
-    )
+    ).distinct()
 
 
 def screen_fan_out(tx: DataFrame, min_destinations: int = 8) -> DataFrame:
     """Senders that paid at least ``min_destinations`` distinct receiver keys in the period."""
-    g = _keyed(tx).groupBy(F.col("src").alias("account_id")).agg(
-        F.countDistinct("dst").alias("destination_count")
-    )
+    g = _paying_pairs(tx).groupBy(F.col("src").alias("account_id")).agg(F.count("dst").alias("destination_count"))
     return g.filter(F.col("destination_count") >= min_destinations).select(
         "account_id",
         F.lit("fan_out").alias("rule_name"),
@@ -46,7 +45,7 @@ def screen_fan_out(tx: DataFrame, min_destinations: int = 8) -> DataFrame:
 
 def screen_fan_in(tx: DataFrame, min_sources: int = 8) -> DataFrame:
     """Receivers paid by at least ``min_sources`` distinct sender keys in the period."""
-    g = _keyed(tx).groupBy(F.col("dst").alias("account_id")).agg(F.countDistinct("src").alias("source_count"))
+    g = _paying_pairs(tx).groupBy(F.col("dst").alias("account_id")).agg(F.count("src").alias("source_count"))
     return g.filter(F.col("source_count") >= min_sources).select(
         "account_id",
         F.lit("fan_in").alias("rule_name"),
@@ -61,7 +60,7 @@ def screen_cycles(
     """Per sender, the out-and-back pairs: each outbound transfer of at least ``min_amount``
     paired with every return, of any amount, within ``window_days`` after it.  Severity is the
     outbound amount summed once per pair, in millions."""
-    rows = between_mutual_payers(_located(tx))
+    rows = between_mutual_payers(_located(tx).drop("account_to"))
     legs = (
         rows.filter(F.col("amount").isNotNull() & (F.col("amount") >= F.lit(min_amount)))
         .groupBy("src", "dst", "t_us")
