@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +44,15 @@ def test_rows_are_moved_to_learn_their_shard_only_if_the_list_is_long(spark, lis
     assert got.count() == 300 and got.select("shard_id").distinct().count() > 1
 
 
+def test_rows_are_kept_compressed_until_they_are_written(spark):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path).parent
+    before = set(folder.rglob("*"))
+    rows = spark.range(500).select("id", F.repeat(F.lit("word "), 2000).alias("text")).withColumn("size", F.length("text"))
+    assert with_shards(rows, "id", "size", 10**6).count() == 500
+    kept = [f.stat().st_size for f in set(folder.rglob("*")) - before if f.is_file()]
+    assert 0 < sum(kept) < 500 * 10_000 / 4
+
+
 def test_whole_documents_are_written_and_their_shards_read_back(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr("txnwatch.llm.sharding.uuid.uuid4", lambda: type("Fixed", (), {"hex": scratch_dir.rsplit("/", 1)[1]}))
     texts = ["é" * (i % 7) + "x" * i for i in range(60)] + [None, ""]

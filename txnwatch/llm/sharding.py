@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import output_dir
+from ..session import output_dir, stored_compactly
 from .tables import corpus_table, kept_in_shared_folder
 
 #: Bytes of text a shard may hold.
@@ -66,7 +66,7 @@ def with_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES)
     """
     rows = rows.drop("shard_id", "shard_bytes", "shard_rows")
     bits = [F.lpad(F.bin(h), 64, "0") for h in (F.xxhash64(F.col(key)), F.xxhash64(F.monotonically_increasing_id()))]
-    placed = kept_in_shared_folder(
+    placed = stored_compactly(  # whole rows, of which the directory only reads the bits and sizes
         rows.select(
             F.struct("*").alias("row"), F.concat(*bits).alias("bits"),
             F.coalesce(F.col(size), F.lit(0)).cast("long").alias("bytes"),
@@ -75,8 +75,7 @@ def with_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES)
     leaves = kept_in_shared_folder(_directory(placed.select("bits", "bytes"), limit))
     depths = dict(leaves.groupBy(F.length("shard_id")).count().collect())  # 129 at most
     prefixes = F.array(*[F.substring("bits", 1, d) for d in sorted(depths) or [0]])
-    if sum(depths.values()) <= LISTED_SHARDS:
-        leaves = F.broadcast(leaves)
+    leaves = leaves.hint("broadcast" if sum(depths.values()) <= LISTED_SHARDS else "merge")
     named = placed.withColumn("shard_id", F.explode(prefixes)).join(leaves, "shard_id")
     return named.select("row.*", "shard_id", "shard_bytes", "shard_rows")
 
