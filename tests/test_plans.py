@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from txnwatch.operators import features, marts, rules, screens
+from txnwatch.operators import features, history, marts, rules, screens
 from txnwatch.operators.staging import stage_transfers
 from txnwatch.sources.transfers import read_transfers
 
@@ -65,3 +65,8 @@ def test_reciprocal_partners_are_found_without_moving_every_transfer(spark, sf00
     plan = physical_plan(marts.mart_cycle(stage_transfers(read_transfers(spark, f"{sf0001}/transfers.parquet"))))
     moved_by = set(re.findall(r"hashpartitioning\((\w+)#", plan))
     assert "_word" in moved_by and "src" not in moved_by
+
+
+def test_past_features_read_the_transfers_twice_and_move_each_days_sums_once(spark, sf0001):
+    plan = physical_plan(history.features_as_of(stage_transfers(read_transfers(spark, f"{sf0001}/transfers.parquet"))))
+    assert plan.count("FileScan parquet") == 2 and plan.count("Exchange hashpartitioning") == 4

@@ -8,7 +8,7 @@ row, so no history is read twice and a busy account has one row for each of its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .features import filled_sides
@@ -29,11 +29,16 @@ def both_sides(stg: DataFrame) -> DataFrame:
     return rows.select("txn_date", "txn_timestamp", "amount", "currency", "payment_method", "is_laundering", F.inline(F.array(*views)))
 
 
-def _first_seen(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """Per account, side and day the number of values that the account had not had on that side before."""
-    first = rows.select("account_id", "side", "txn_date", value.alias("value")).filter("value is not null")
-    first = first.groupBy("account_id", "side", "value").agg(F.min("txn_date").alias("txn_date"))
-    return first.groupBy("account_id", "side", "txn_date").agg(F.count(F.lit(1)).alias(name))
+def _first_seen(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Per account, side and day, how many values of each column in ``names`` the account had not had on that side before.
+
+    All columns are looked at together, so the rows are read and moved once; ``names`` gives each count's name.
+    """
+    values = F.array(*[F.struct(F.lit(i).alias("which"), F.col(column).alias("value")) for i, column in enumerate(names)])
+    first = rows.select("account_id", "side", "txn_date", F.inline(values)).filter("value is not null")
+    first = first.groupBy("account_id", "side", "which", "value").agg(F.min("txn_date").alias("txn_date"))
+    counts = [F.nullif(F.count_if(F.col("which") == i), F.lit(0)).alias(name) for i, name in enumerate(names.values())]
+    return first.groupBy("account_id", "side", "txn_date").agg(*counts)
 
 
 def daily_sides(stg: DataFrame) -> DataFrame:
@@ -43,12 +48,9 @@ def daily_sides(stg: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), F.max("amount").alias("largest"), F.min("amount").alias("smallest"),
         (F.var_pop("amount") * F.count(F.lit(1))).alias("spread"),
         F.min("txn_timestamp").alias("first"), F.max("txn_timestamp").alias("last"), F.max("is_laundering").alias("labelled"),
-        F.collect_set("currency").alias("currencies"), F.collect_set("payment_method").alias("methods"),
     )
-    new = _first_seen(rows, F.col("partner"), "partners")
-    for column, name in (("currencies", "new_currencies"), ("methods", "new_methods")):
-        new = new.join(_first_seen(daily, F.explode(column), name), key, "full")
-    return daily.drop("currencies", "methods").join(new, key, "left")
+    new = _first_seen(rows, {"partner": "partners", "currency": "new_currencies", "payment_method": "new_methods"})
+    return daily.join(new, key, "left")
 
 
 def features_as_of(stg: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def features_as_of(stg: DataFrame) -> DataFrame:
 
     A side without earlier transfers is filled like a missing side of ``account_features``.
     """
-    daily = daily_sides(stg)
+    # An account has few rows from here on. They are moved once, and all later steps find them together.
+    daily = daily_sides(stg).repartition("account_id")
     measures = [c for c in daily.columns if c not in ("account_id", "side", "txn_date")]
     grid = daily.groupBy("account_id", "txn_date").agg(
         *[F.max(F.when(F.col("side") == side, F.struct(*measures))).alias(side) for side in _PARTNERS]
