@@ -9,6 +9,7 @@ import pytest
 
 from txnwatch.operators import features, history, marts, rules, screens
 from txnwatch.operators.staging import stage_transfers
+from txnwatch.plans import jobs
 from txnwatch.sources.transfers import read_transfers
 
 JOBS = {
@@ -70,3 +71,10 @@ def test_reciprocal_partners_are_found_without_moving_every_transfer(spark, sf00
 def test_past_features_read_the_transfers_twice_and_move_each_days_sums_once(spark, sf0001):
     plan = physical_plan(history.features_as_of(stage_transfers(read_transfers(spark, f"{sf0001}/transfers.parquet"))))
     assert plan.count("FileScan parquet") == 2 and plan.count("Exchange hashpartitioning") == 4
+
+
+def test_alerts_store_only_the_features_of_their_rules(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "stored_once", lambda df: stored.append(df.columns) or df)
+    jobs.fct_alerts(spark, sf0001)
+    assert stored == [["account_id", *marts.RULE_FEATURES]]
